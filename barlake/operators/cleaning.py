@@ -16,8 +16,8 @@ Instead of running four passes, one expression tags every line with the first ru
 projections of that one tagged table, so they always agree.  Three further checks on the
 clean bars (zero volume, moves over 50 %, calendar gaps over 5 days) only count.
 
-Scale: the first line of a key is found with a map-side-combined ``min`` aggregate and joined
-back, instead of a window over the key.  A key with an enormous number of copies (a file
+Scale: the first line of a key is found with a map-side-combined ``min(seq)`` aggregate and
+joined back, instead of a window over the key.  A key with an enormous number of copies (a file
 re-sent at every pull) then costs one partial aggregate row per map task and a skew-split
 join, not one sorted window partition in a single task.
 """
@@ -111,25 +111,22 @@ def coerce_lines(raw: DataFrame) -> DataFrame:
     )
 
 
-def _line_order(df: DataFrame):
-    """File order of a line: ``seq``, then arrival for exact copies of one line."""
-    if "ingested_at" in df.columns:
-        return F.struct("seq", "ingested_at")
-    return F.struct("seq")
-
-
 def tag_lines(raw: DataFrame) -> DataFrame:
-    """Every raw line with ``rule`` = the first hard rule it fails, NULL when it is kept."""
-    typed = coerce_lines(raw).withColumn("line_order", _line_order(raw))
+    """Every raw line with ``rule`` = the first hard rule it fails, NULL when it is kept.
+
+    A line is identified by ``(source_file, seq)``; the first line of a key is the one with
+    the smallest ``seq``, found with a hash aggregate of one long per key.
+    """
+    typed = coerce_lines(raw)
     key = ["source_file", "parsed_ticker", "parsed_date"]
-    firsts = typed.groupBy(*key).agg(F.min("line_order").alias("first_order"))
+    firsts = typed.groupBy(*key).agg(F.min("seq").alias("first_seq"))
     t, f = typed.alias("t"), firsts.alias("f")
     cond = (
         (F.col("t.source_file") == F.col("f.source_file"))
         & (F.col("t.parsed_ticker") == F.col("f.parsed_ticker"))
         & F.col("t.parsed_date").eqNullSafe(F.col("f.parsed_date"))
     )
-    joined = t.join(f, cond, "inner").select("t.*", "f.first_order")
+    joined = t.join(f, cond, "inner").select("t.*", "f.first_seq")
 
     nums = [F.col(f"parsed_{c}") for c in schemas.NUMBER_COLUMNS]
     prices = [F.col(f"parsed_{c}") for c in schemas.PRICE_COLUMNS]
@@ -143,12 +140,12 @@ def tag_lines(raw: DataFrame) -> DataFrame:
         & F.col("parsed_close").between(lo, hi)
     )
     rule = (
-        F.when(F.col("line_order") != F.col("first_order"), F.lit(DUPLICATE_CHECK[0]))
+        F.when(F.col("seq") != F.col("first_seq"), F.lit(DUPLICATE_CHECK[0]))
         .when(any_missing, F.lit(NULL_CHECK[0]))
         .when(F.least(*prices) <= 0, F.lit(PRICE_CHECK[0]))
         .when(~ohlc_ok, F.lit(OHLC_CHECK[0]))
     )
-    return joined.withColumn("rule", rule).drop("line_order", "first_order")
+    return joined.withColumn("rule", rule).drop("first_seq")
 
 
 def kept_lines(tagged: DataFrame) -> DataFrame:
@@ -345,7 +342,7 @@ WITH typed AS (
   FROM raw_bars
 ), ranked AS (
   SELECT *, row_number() OVER (
-      PARTITION BY source_file, parsed_ticker, parsed_date ORDER BY seq, ingested_at) AS rn
+      PARTITION BY source_file, parsed_ticker, parsed_date ORDER BY seq) AS rn
   FROM typed
 )
 SELECT *,

@@ -8,8 +8,6 @@ values, which the calendar bounds to ~10,000 per ticker.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -172,34 +170,44 @@ def returns_histogram(returns: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFra
     )
 
 
+def _kde_grid(points: int):
+    def per_ticker(pdf):
+        import numpy as np
+        import pandas as pd
+
+        v = pdf["daily_return"].to_numpy(dtype="float64")
+        n = len(v)
+        s = v.std(ddof=1) if n >= 2 else 0.0
+        if n < 2 or not s > 0:
+            return pd.DataFrame({"ticker": [], "point": [], "x": [], "density": []})
+        h = s * n ** (-0.2)
+        lo, hi = v.min(), v.max()
+        x = lo - (hi - lo) / 2 + np.arange(points) * (2 * (hi - lo) / (points - 1))
+        dens = np.zeros(points)
+        for start in range(0, n, 2048):
+            z = (x[:, None] - v[None, start:start + 2048]) / h
+            dens += np.exp(-0.5 * z * z).sum(axis=1)
+        dens /= n * h * np.sqrt(2 * np.pi)
+        return pd.DataFrame(
+            {"ticker": pdf["ticker"].iloc[0], "point": np.arange(points, dtype="int32"), "x": x, "density": dens}
+        )
+
+    return per_ticker
+
+
 def returns_kde(returns: DataFrame, points: int = KDE_POINTS) -> DataFrame:
     """Gaussian kernel density per ticker on ``points`` grid points (Scott's bandwidth).
 
-    ``h = s * n^(-1/5)``; the grid spans ``[lo - r/2, hi + r/2]``.  Each return is paired
-    with every grid point and the kernel is averaged per point; the partial aggregation keeps
-    one row per (ticker, point) per task, so the shuffle does not grow with the returns.
+    ``h = s * n^(-1/5)``; the grid spans ``[lo - r/2, hi + r/2]``; tickers with fewer than
+    two returns or a constant series give no rows.  Every return meets every grid point, so
+    the work is ``n * points`` per ticker; it runs as one Arrow batch per ticker with NumPy,
+    in chunks.  A ticker's returns are bounded by its trading days (one per date), so a
+    group never exceeds ~10,000 values however large the universe grows.
     """
-    params = (
-        _return_ranges(returns)
-        .where((F.col("n") >= 2) & (F.col("s") > 0))
-        .select(
-            "ticker",
-            (F.col("s") * F.pow(F.col("n").cast("double"), -0.2)).alias("h"),
-            (F.col("lo") - (F.col("hi") - F.col("lo")) / 2).alias("x0"),
-            (2 * (F.col("hi") - F.col("lo")) / (points - 1)).alias("dx"),
-        )
-    )
-    norm = 1.0 / math.sqrt(2 * math.pi)
-    pairs = returns.join(small_side(params), "ticker", "inner").select(
-        "ticker", "daily_return", "h", "x0", "dx", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point")
-    )
-    x = F.col("x0") + F.col("point") * F.col("dx")
-    z = (x - F.col("daily_return")) / F.col("h")
-    kernel = F.exp(-(z * z) / 2) * F.lit(norm) / F.col("h")
     return (
-        pairs.groupBy("ticker", "point")
-        .agg(F.first(x).alias("x"), F.avg(kernel).alias("density"))
-        .select("ticker", F.col("point").cast("int").alias("point"), "x", "density")
+        returns.select("ticker", "daily_return")
+        .groupBy("ticker")
+        .applyInPandas(_kde_grid(points), "ticker string, point int, x double, density double")
         .orderBy("ticker", "point")
     )
 

@@ -120,8 +120,8 @@ def sql_report_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = fresh_work_dir(spark, "reports")
     stocks, prices = warehouse.load_star_schema(t.clean_with_source, t.meta, f"{out}/warehouse")
     paths = stages.report_stage(stocks, prices, out)
-    rows = [(name, path, spark.read.parquet(path).count()) for name, path in paths.items()]
-    return spark.createDataFrame(rows, "report string, path string, row_count long")
+    rows = [(name, path) for name, path in paths.items()]
+    return spark.createDataFrame(rows, "report string, path string")
 
 
 # ----------------------------------------------------------------------- exploration
@@ -168,8 +168,8 @@ def eda_report_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = fresh_work_dir(spark, "eda")
     paths = stages.eda_stage(t.clean, t.meta, out)
     stages.highlights_stage(t.clean, out)
-    rows = [(name, path, spark.read.parquet(path).count()) for name, path in paths.items()]
-    return spark.createDataFrame(rows, "table_name string, path string, row_count long")
+    rows = [(name, path) for name, path in paths.items()]
+    return spark.createDataFrame(rows, "table_name string, path string")
 
 
 # ----------------------------------------------------------------------- features and models

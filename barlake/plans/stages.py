@@ -61,9 +61,7 @@ def clean_stage(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str,
     raw = tables.raw_bars(spark, tables_dir)
     meta = tables.ticker_meta(spark, tables_dir)
     tagged = sinks.write_parquet(cleaning.tag_lines(raw), _p(out_dir, "tagged_lines"))
-    clean_src = sinks.write_parquet(
-        cleaning.clean_bars_with_source(tagged, meta), _p(out_dir, "clean_bars_with_source")
-    )
+    clean_src = cleaning.clean_bars_with_source(tagged, meta)
     clean = sinks.write_parquet(clean_src.select(*schemas.CLEAN_COLUMNS), _p(out_dir, "clean_bars"))
     out = {
         "tagged": tagged,

@@ -6,11 +6,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest row count a lookup side may have before a join stops broadcasting it.
-BROADCAST_MAX_ROWS = 2_000_000
-
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
@@ -34,15 +29,14 @@ def fresh_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/barlake/{purpose}-{uuid.uuid4().hex}"
 
 
-def broadcast_if_small(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast of a landing lookup table only after counting it.
+def broadcast_if_small(small: DataFrame) -> DataFrame:
+    """A landing lookup table (tickers, files, requests) on the small side of a join.
 
-    For a table read straight from Parquet the count comes from file metadata; a table over
-    ``max_rows`` joins by shuffle instead.  Lookup tables (tickers, files, requests) grow
-    with the universe, not with the bars, but their size is checked, not assumed.
+    No hint: Spark's planner broadcasts it only when its size estimate, taken from the
+    Parquet file sizes, is under ``spark.sql.autoBroadcastJoinThreshold``, and adaptive
+    execution checks the measured size again at run time; a larger table joins by shuffle.
+    Lookup tables grow with the ticker universe, not with the bars.
     """
-    if small.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(small)
     return small
 
 

@@ -37,7 +37,10 @@ def _csv_ready(df: DataFrame) -> DataFrame:
 
 
 def write_report(df: DataFrame, path: str) -> DataFrame:
-    """A small report: Parquet at ``path`` and one CSV file at ``path + '_csv'``."""
-    written = write_parquet(df, path)
-    write_csv(_csv_ready(written), f"{path}_csv", single_file=True)
-    return written
+    """A small report as one CSV file (header, quoted where needed) at ``path``.
+
+    Returns the report, persisted, so the caller reads it without recomputing it.
+    """
+    out = df.persist()
+    write_csv(_csv_ready(out), path, single_file=True)
+    return out
