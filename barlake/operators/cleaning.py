@@ -422,14 +422,19 @@ VALIDATION_REPORT_SQL = with_clean_bars(
   FROM clean_bars
 )
 SELECT check_name, sum(rows_evaluated)::BIGINT AS rows_evaluated, sum(rows_failed)::BIGINT AS rows_failed,
-       action, '' AS description
+       action, DESCRIPTION_CASE AS description
 FROM audit GROUP BY check_name, action
-UNION ALL SELECT 'zero_volume_days', count(*), count_if(volume = 0), 'flag_only', '' FROM prev
+UNION ALL SELECT 'zero_volume_days', count(*), count_if(volume = 0), 'flag_only', 'ZERO_DESC' FROM prev
 UNION ALL SELECT 'extreme_daily_returns_gt_50pct', count(prev_close),
-       count_if(abs(close - prev_close) / prev_close * 100 > 50), 'flag_only', '' FROM prev
+       count_if(abs(close - prev_close) / prev_close * 100 > 50), 'flag_only', 'EXTREME_DESC' FROM prev
 UNION ALL SELECT 'date_gap_above_5_calendar_days', count(prev_close),
-       count_if(date - prev_date > 5), 'flag_only', '' FROM prev
+       count_if(date - prev_date > 5), 'flag_only', 'GAP_DESC' FROM prev
 """
+).replace(
+    "DESCRIPTION_CASE",
+    "CASE check_name " + " ".join(f"WHEN '{n}' THEN '{d}'" for n, _, d in HARD_CHECKS) + " END",
+).replace("ZERO_DESC", ZERO_VOLUME_CHECK[1]).replace("EXTREME_DESC", EXTREME_RETURN_CHECK[1]).replace(
+    "GAP_DESC", DATE_GAP_CHECK[1]
 )
 
 QUALITY_REPORT_SQL = with_clean_bars(

@@ -278,3 +278,24 @@ def model_comparison(predictions: DataFrame, split_rows: DataFrame, digits: int
 def model_metrics_long(comparison: DataFrame) -> DataFrame:
     """Model comparison unpivoted to ``(model, metric, score)``."""
     return comparison.unpivot("model", METRICS, "metric", "score").orderBy("model", "metric")
+
+
+# Reference SQL (DuckDB dialect) over the landing tables registered as views.
+def over_model_rows(body: str) -> str:
+    from barlake.operators.features import FEATURED_BARS_SQL
+
+    finite = " AND ".join(f"isfinite({c})" for c in schemas.FEATURE_COLUMNS)
+    return (
+        "WITH featured AS (" + FEATURED_BARS_SQL + "), model_rows AS (SELECT *, target_next_day_up AS label "
+        f"FROM featured WHERE {finite}), split AS (SELECT *, CASE WHEN rn <= least(greatest(1, floor(0.8 * n)), n - 1) "
+        "THEN 'train' ELSE 'test' END AS split FROM (SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY date) AS rn, "
+        "count(*) OVER (PARTITION BY ticker) AS n FROM model_rows)) " + body
+    )
+
+
+CHRONOLOGICAL_SPLIT_SQL = over_model_rows("SELECT ticker, date, split, rn::INTEGER AS row_in_ticker FROM split")
+
+NAIVE_BASELINE_SQL = over_model_rows(
+    """SELECT ticker, date, label, (SELECT CASE WHEN count_if(label = 1) > count_if(label = 0) THEN 1 ELSE 0 END
+  FROM split WHERE split = 'train')::INTEGER AS prediction FROM split WHERE split = 'test'"""
+)

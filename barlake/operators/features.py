@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from barlake import schemas
 from barlake.functions.numeric import pct_change, round_half_even, signed_ratio_change
+from barlake.operators.cleaning import with_clean_bars
 
 LAGS = (1, 2, 3, 4, 5)
 MOVING_AVERAGES = (5, 10, 20)
@@ -73,3 +74,44 @@ def featured_summary(featured: DataFrame) -> DataFrame:
         .withColumn("up_day_rate", round_half_even(F.col("up_days") / F.col("row_count"), 3))
         .orderBy("ticker")
     )
+
+
+# Reference SQL (DuckDB dialect) over the landing tables registered as views.
+_W = "OVER (PARTITION BY ticker ORDER BY date"
+
+
+def _ma(n: int) -> str:
+    frame = f"{_W} ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW)"
+    return f"CASE WHEN count(close) {frame} = {n} THEN avg(close) {frame} END AS ma_{n}"
+
+
+FEATURED_BARS_SQL = with_clean_bars(
+    f""", step1 AS (
+  SELECT *, close / lag(close) {_W}) - 1 AS daily_return,
+         CASE WHEN lag(volume) {_W}) = 0 THEN
+              CASE WHEN volume > 0 THEN 'Infinity'::DOUBLE WHEN volume < 0 THEN '-Infinity'::DOUBLE END
+              ELSE volume / lag(volume) {_W}) - 1 END AS volume_change,
+         {", ".join(f"lag(close, {k}) {_W}) AS lag_{k}" for k in (1, 2, 3, 4, 5))},
+         {", ".join(_ma(n) for n in (5, 10, 20))},
+         CASE WHEN lead(close) {_W}) > close THEN 1 ELSE 0 END::INTEGER AS target_next_day_up
+  FROM clean_bars
+), step2 AS (
+  SELECT *, CASE WHEN count(daily_return) {_W} ROWS BETWEEN 9 PRECEDING AND CURRENT ROW) = 10
+              THEN stddev_samp(daily_return) {_W} ROWS BETWEEN 9 PRECEDING AND CURRENT ROW) END AS volatility_10
+  FROM step1
+)
+SELECT date, open, high, low, close, adj_close, volume, ticker, company_name, daily_return, volume_change,
+       lag_1, lag_2, lag_3, lag_4, lag_5, ma_5, ma_10, ma_20, volatility_10, target_next_day_up
+FROM step2
+WHERE daily_return IS NOT NULL AND volume_change IS NOT NULL AND lag_5 IS NOT NULL AND ma_20 IS NOT NULL
+  AND volatility_10 IS NOT NULL"""
+)
+
+FEATURED_SUMMARY_SQL = (
+    "WITH featured AS ("
+    + FEATURED_BARS_SQL
+    + """) SELECT ticker, count(*)::BIGINT AS row_count, min(date) AS first_date, max(date) AS last_date,
+  count_if(target_next_day_up = 1)::BIGINT AS up_days,
+  round_even(count_if(target_next_day_up = 1) / count(*) * 1000, 0) / 1000 AS up_day_rate
+FROM featured GROUP BY ticker"""
+)

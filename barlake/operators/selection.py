@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from barlake import schemas
 from barlake.functions.parsing import normalize_ticker
+from barlake.operators.cleaning import with_clean_bars
 from barlake.sources.vendor import DEFAULT_START, in_range
 
 
@@ -24,3 +25,10 @@ def bar_range_select(bars: DataFrame, requests: DataFrame, default_start=DEFAULT
         in_range(F.col("date"), F.col("start_date"), F.col("end_date"), default_start)
     )
     return joined.select("request_id", *schemas.CLEAN_COLUMNS)
+
+
+# Reference SQL (DuckDB dialect) over the landing tables registered as views.
+BAR_RANGE_SELECT_SQL = with_clean_bars(
+    """SELECT r.request_id, b.* FROM clean_bars b JOIN bar_requests r ON r.ticker = b.ticker
+WHERE b.date >= coalesce(r.start_date, DATE '2018-01-01') AND (r.end_date IS NULL OR b.date < r.end_date)"""
+)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.functions.parsing import normalize_ticker
+from barlake.operators.cleaning import with_clean_bars
 from barlake.session import broadcast_if_small
 
 
@@ -53,3 +54,31 @@ def price_volume_series(bars: DataFrame, meta: DataFrame) -> DataFrame:
     return bars.join(broadcast_if_small(labels), "ticker", "left").select(
         "ticker", "label", "date", "close", "adj_close", "volume"
     )
+
+
+# Reference SQL (DuckDB dialect) over the landing tables registered as views.
+
+
+_RETURNS_CTE = """, returns AS (
+  SELECT ticker, date,
+         (adj_close / lag(adj_close) OVER (PARTITION BY ticker ORDER BY date) - 1) * 100 AS daily_return
+  FROM clean_bars
+)
+"""
+
+DAILY_RETURNS_SQL = with_clean_bars(_RETURNS_CTE + "SELECT * FROM returns WHERE daily_return IS NOT NULL")
+
+INDEXED_GROWTH_SQL = with_clean_bars(
+    "SELECT ticker, date, adj_close / first(adj_close) OVER (PARTITION BY ticker ORDER BY date "
+    "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) * 100 AS indexed_growth FROM clean_bars"
+)
+
+ROLLING_30D_VOLUME_SQL = with_clean_bars(
+    "SELECT ticker, date, avg(volume) OVER (PARTITION BY ticker ORDER BY date "
+    "ROWS BETWEEN 29 PRECEDING AND CURRENT ROW) AS rolling_30d_volume FROM clean_bars"
+)
+
+PRICE_VOLUME_SERIES_SQL = with_clean_bars(
+    "SELECT b.ticker, m.label, b.date, b.close, b.adj_close, b.volume "
+    "FROM clean_bars b LEFT JOIN ticker_meta m ON m.ticker = b.ticker"
+)

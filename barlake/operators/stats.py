@@ -17,6 +17,7 @@ from barlake.functions.numeric import (
     sample_excess_kurtosis,
     sample_skewness,
 )
+from barlake.operators.cleaning import with_clean_bars
 from barlake.session import small_side
 
 HISTOGRAM_BINS = 80
@@ -296,3 +297,64 @@ def monthly_returns_box(monthly: DataFrame, whisker: float = WHISKER_IQR) -> Dat
         )
         .orderBy("ticker")
     )
+
+
+# Reference SQL (DuckDB dialect) over the landing tables registered as views.
+_RETURNS = """, returns AS (
+  SELECT * FROM (
+    SELECT ticker, date,
+           (adj_close / lag(adj_close) OVER (PARTITION BY ticker ORDER BY date) - 1) * 100 AS daily_return
+    FROM clean_bars) WHERE daily_return IS NOT NULL
+)
+"""
+
+EDA_SUMMARY_BY_STOCK_SQL = with_clean_bars(
+    """SELECT ticker, company_name, count(*)::BIGINT AS row_count, min(date) AS first_date, max(date) AS last_date,
+  round_even(avg(close) * 100, 0) / 100 AS avg_close, round_even(min(close) * 100, 0) / 100 AS min_close,
+  round_even(max(close) * 100, 0) / 100 AS max_close, round_even(avg(volume) * 100, 0) / 100 AS avg_volume
+FROM clean_bars GROUP BY ticker, company_name"""
+)
+
+ROW_COUNT_PER_STOCK_SQL = with_clean_bars(
+    "SELECT ticker, count(*)::BIGINT AS row_count FROM clean_bars GROUP BY ticker"
+)
+
+AVERAGE_CLOSE_BY_STOCK_SQL = with_clean_bars(
+    "SELECT ticker, avg(close) AS avg_close FROM clean_bars GROUP BY ticker"
+)
+
+YEARLY_CLOSE_COMPLETE_YEARS_SQL = with_clean_bars(
+    """, yearly AS (SELECT ticker, year(date)::INTEGER AS year, count(*) AS n, avg(close) AS avg_close
+  FROM clean_bars GROUP BY 1, 2)
+SELECT ticker, year, avg_close FROM yearly
+WHERE year IN (SELECT year FROM yearly GROUP BY year HAVING max(n) >= 200)"""
+)
+
+RETURNS_MEAN_STD_SQL = with_clean_bars(
+    _RETURNS
+    + """SELECT ticker, count(*)::BIGINT AS n_returns, avg(daily_return) AS mean_return,
+  stddev_samp(daily_return) AS std_return FROM returns GROUP BY ticker"""
+)
+
+MONTHLY_RETURNS_SQL = with_clean_bars(
+    _RETURNS
+    + """SELECT ticker, strftime(date, '%Y-%m') AS year_month, sum(daily_return) AS monthly_return
+FROM returns GROUP BY 1, 2"""
+)
+
+RETURNS_HISTOGRAM_SQL = with_clean_bars(
+    _RETURNS
+    + """, rng AS (
+  SELECT ticker, count(*) AS n,
+         CASE WHEN min(daily_return) = max(daily_return) THEN min(daily_return) - 0.5 ELSE min(daily_return) END AS lo,
+         CASE WHEN min(daily_return) = max(daily_return) THEN max(daily_return) + 0.5 ELSE max(daily_return) END AS hi
+  FROM returns GROUP BY ticker
+), binned AS (
+  SELECT r.ticker, least(floor((r.daily_return - g.lo) / ((g.hi - g.lo) / 80))::INTEGER + 1, 80) AS bin, count(*) AS c
+  FROM returns r JOIN rng g USING (ticker) GROUP BY 1, 2
+)
+SELECT g.ticker, b.bin::INTEGER AS bin, g.lo + (b.bin - 1) * ((g.hi - g.lo) / 80) AS bin_start,
+       g.lo + b.bin * ((g.hi - g.lo) / 80) AS bin_end, coalesce(x.c, 0)::BIGINT AS count,
+       coalesce(x.c, 0) / (g.n * ((g.hi - g.lo) / 80)) AS density
+FROM rng g CROSS JOIN range(1, 81) b(bin) LEFT JOIN binned x ON x.ticker = g.ticker AND x.bin = b.bin"""
+)
