@@ -213,7 +213,11 @@ def naive_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fitted_models(spark: SparkSession, tables_dir: str, settings: modeling.ModelSettings | None = None):
-    """Models fitted on the folder's training rows, once per application and folder."""
+    """Models fitted on the folder's training rows, once per application and folder.
+
+    The training rows are a pure function of the folder's tables, so the stages that write
+    their own copy of the split reuse this fit instead of fitting again.
+    """
     settings = settings or modeling.ModelSettings()
     key = (spark.sparkContext.applicationId, tables_dir, repr(settings))
     if key not in _FITS:
@@ -256,7 +260,7 @@ def direction_model_training(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     out = fresh_work_dir(spark, "models")
     featured = stages.feature_stage(t.clean, out)
-    return stages.model_stage(featured, out)
+    return stages.model_stage(featured, out, fitted=fitted_models(spark, tables_dir))
 
 
 # ----------------------------------------------------------------------- entry points
@@ -276,12 +280,13 @@ def data_stage_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ml_stage_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The model half from the folder's clean bars; returns the model comparison."""
     out = fresh_work_dir(spark, "ml-run")
-    return stages.ml_stage_run(spark, _t(spark, tables_dir).clean, out)
+    return stages.ml_stage_run(spark, _t(spark, tables_dir).clean, out, fitted=fitted_models(spark, tables_dir))
 
 
 def full_batch_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every stage in order; returns the model comparison."""
-    return stages.full_batch_run(spark, tables_dir, fresh_work_dir(spark, "full-run"))
+    out = fresh_work_dir(spark, "full-run")
+    return stages.full_batch_run(spark, tables_dir, out, fitted=fitted_models(spark, tables_dir))
 
 
 # ----------------------------------------------------------------------- vendor and requests

@@ -156,12 +156,20 @@ def feature_stage(clean: DataFrame, out_dir: str) -> DataFrame:
     return featured
 
 
-def model_stage(featured: DataFrame, out_dir: str, settings: modeling.ModelSettings | None = None) -> DataFrame:
-    """Fit, score and evaluate every model; writes the metric files; returns the comparison."""
+def model_stage(
+    featured: DataFrame,
+    out_dir: str,
+    settings: modeling.ModelSettings | None = None,
+    fitted: modeling.FittedModels | None = None,
+) -> DataFrame:
+    """Fit, score and evaluate every model; writes the metric files; returns the comparison.
+
+    ``fitted`` reuses models already fitted on the same training rows.
+    """
     split = sinks.write_parquet(
         evaluation.chronological_split(evaluation.model_rows(featured)), _p(out_dir, "model_rows")
     )
-    fitted = modeling.fit_models(split, settings)
+    fitted = fitted or modeling.fit_models(split, settings)
     scored = sinks.write_parquet(modeling.score_split(fitted, split), _p(out_dir, "predictions"))
     baseline = evaluation.naive_baseline(split).select(
         F.lit("naive_baseline").alias("model"), "ticker", "date", "label", "prediction",
@@ -204,21 +212,22 @@ def data_stage_run(spark: SparkSession, tables_dir: str, out_dir: str) -> dict:
 
 def ml_stage_run(
     spark: SparkSession, clean: DataFrame, out_dir: str, settings: modeling.ModelSettings | None = None,
-    manifest: RunManifest | None = None,
+    manifest: RunManifest | None = None, fitted: modeling.FittedModels | None = None,
 ) -> DataFrame:
     """Features from clean bars, then training, evaluation and metric files."""
     manifest = manifest or RunManifest(out_dir)
     featured = feature_stage(clean, out_dir)
     manifest.done(spark, "feature_build")
-    comparison = model_stage(featured, out_dir, settings)
+    comparison = model_stage(featured, out_dir, settings, fitted)
     manifest.done(spark, "direction_model_training")
     manifest.write(spark, "finished")
     return comparison
 
 
 def full_batch_run(
-    spark: SparkSession, tables_dir: str, out_dir: str, settings: modeling.ModelSettings | None = None
+    spark: SparkSession, tables_dir: str, out_dir: str, settings: modeling.ModelSettings | None = None,
+    fitted: modeling.FittedModels | None = None,
 ) -> DataFrame:
     """Every stage in order, from landed raw bars to the model comparison."""
     data = data_stage_run(spark, tables_dir, out_dir)
-    return ml_stage_run(spark, data["clean"], out_dir, settings, data["manifest"])
+    return ml_stage_run(spark, data["clean"], out_dir, settings, data["manifest"], fitted)
