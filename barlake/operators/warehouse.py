@@ -44,8 +44,25 @@ def stocks_dimension(bars: DataFrame, meta: DataFrame) -> DataFrame:
     )
 
 
-def daily_prices_fact(bars_with_source: DataFrame, stocks: DataFrame) -> DataFrame:
-    """One row per clean bar, keyed by ``stock_id`` and numbered in load order."""
+def daily_prices_fact(bars_with_source: DataFrame, stocks: DataFrame, with_price_id: bool = True) -> DataFrame:
+    """One row per clean bar, keyed by ``stock_id`` and numbered in load order.
+
+    ``with_price_id=False`` leaves out the load-order number (a join and a window that
+    Catalyst cannot prune on its own), for readers such as the reports that never use it.
+    """
+    ids = stocks.select("ticker", "stock_id")
+    if not with_price_id:
+        return bars_with_source.join(small_side(ids), "ticker", "left").select(
+            F.lit(None).cast("long").alias("price_id"),
+            "stock_id",
+            F.col("date").alias("trade_date"),
+            F.col("open").alias("open_price"),
+            F.col("high").alias("high_price"),
+            F.col("low").alias("low_price"),
+            F.col("close").alias("close_price"),
+            F.col("adj_close").alias("adjusted_close"),
+            "volume",
+        )
     group = ["source_file", "ticker"]
     sizes = bars_with_source.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
@@ -55,7 +72,6 @@ def daily_prices_fact(bars_with_source: DataFrame, stocks: DataFrame) -> DataFra
         ).alias("_offset"),
     ).fillna(0, subset=["_offset"])
     within = F.row_number().over(Window.partitionBy(*group).orderBy("date"))
-    ids = stocks.select("ticker", "stock_id")
     return (
         bars_with_source.join(small_side(offsets), group, "inner")
         .join(small_side(ids), "ticker", "left")

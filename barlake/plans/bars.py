@@ -55,6 +55,11 @@ class BarTables:
     def daily_prices(self) -> DataFrame:
         return warehouse.daily_prices_fact(self.clean_with_source, self.stocks)
 
+    @cached_property
+    def report_prices(self) -> DataFrame:
+        """``daily_prices`` without the load-order number, which no report reads."""
+        return warehouse.daily_prices_fact(self.clean, self.stocks, with_price_id=False)
+
     @cached_property
     def returns(self) -> DataFrame:
         """Daily % change of adjusted close, per ticker (first bar of each ticker has none)."""

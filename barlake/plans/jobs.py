@@ -93,7 +93,7 @@ def row_count_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _report(name: str):
     def job(spark: SparkSession, tables_dir: str) -> DataFrame:
         t = _t(spark, tables_dir)
-        return reports.REPORTS[name](t.stocks, t.daily_prices)
+        return reports.REPORTS[name](t.stocks, t.report_prices)
 
     job.__name__ = name
     job.__doc__ = reports.REPORTS[name].__doc__
