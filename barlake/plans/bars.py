@@ -8,12 +8,18 @@ the columns each job does not use down to the Parquet scan.
 
 from __future__ import annotations
 
+import hashlib
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barlake.operators import cleaning, series, warehouse
-from barlake.sources import tables
+from barlake.session import fresh_work_dir
+from barlake.sources import sinks, tables
+
+# Written tagged-line tables, per application and snapshot of the raw input files.
+_TAGGED: dict[tuple[str, str], str] = {}
 
 
 class BarTables:
@@ -34,10 +40,33 @@ class BarTables:
     def meta(self) -> DataFrame:
         return self.table("ticker_meta")
 
+    def raw_snapshot(self) -> str:
+        """Fingerprint of the raw input files (names, sizes, modification times)."""
+        files = self.raw.select(
+            F.col("_metadata.file_path").alias("p"),
+            F.col("_metadata.file_size").alias("s"),
+            F.col("_metadata.file_modification_time").alias("m"),
+        ).distinct()
+        sig = files.agg(
+            F.sha2(F.array_join(F.array_sort(F.collect_list(F.concat_ws("|", "p", "s", "m"))), ","), 256)
+        ).first()[0]
+        return hashlib.sha256(f"{self.tables_dir}|{sig}".encode()).hexdigest()
+
     @cached_property
     def tagged(self) -> DataFrame:
-        """Every raw line with the first hard rule it fails (NULL when kept)."""
-        return cleaning.tag_lines(self.raw)
+        """Every raw line with the first hard rule it fails (NULL when kept).
+
+        The tagged table is written once per application and snapshot of the raw files to
+        the shared checkpoint folder and read back by every later job, which cuts the lineage
+        and spares the jobs that start from clean bars a second pass over the raw lines.
+        """
+        key = (self.spark.sparkContext.applicationId, self.raw_snapshot())
+        path = _TAGGED.get(key)
+        if path is None:
+            path = f"{fresh_work_dir(self.spark, 'tagged')}/tagged_lines"
+            sinks.write_parquet(cleaning.tag_lines(self.raw), path)
+            _TAGGED[key] = path
+        return self.spark.read.parquet(path)
 
     @cached_property
     def clean_with_source(self) -> DataFrame:

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from barlake import schemas
 from barlake.operators import cleaning, evaluation, features, modeling, reports, series, stats, warehouse
-from barlake.sources import sinks, tables
+from barlake.plans.bars import BarTables
+from barlake.sources import sinks
 
 DATA_STAGES = ["clean_validate_bars", "star_schema_load", "eda_report_export", "sql_report_export", "dataset_highlights"]
 ML_STAGES = ["feature_build", "direction_model_training"]
@@ -58,9 +59,9 @@ def read_manifest(spark: SparkSession, out_dir: str) -> dict:
 
 def clean_stage(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, DataFrame]:
     """Tag, clean and audit raw lines; writes the clean bars and every cleaning report."""
-    raw = tables.raw_bars(spark, tables_dir)
-    meta = tables.ticker_meta(spark, tables_dir)
-    tagged = sinks.write_parquet(cleaning.tag_lines(raw), _p(out_dir, "tagged_lines"))
+    source = BarTables(spark, tables_dir)
+    meta = source.meta
+    tagged = source.tagged
     clean_src = cleaning.clean_bars_with_source(tagged, meta)
     clean = sinks.write_parquet(clean_src.select(*schemas.CLEAN_COLUMNS), _p(out_dir, "clean_bars"))
     out = {
