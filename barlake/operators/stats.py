@@ -8,7 +8,7 @@ values, which the calendar bounds to ~10,000 per ticker.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.functions.numeric import (
@@ -230,14 +230,86 @@ def returns_pivot(returns: DataFrame) -> DataFrame:
     return returns.groupBy("date").pivot("ticker").agg(F.avg("daily_return")).orderBy("date")
 
 
-def returns_correlation(returns: DataFrame) -> DataFrame:
-    """Pearson correlation of every ticker pair over the dates both have a return."""
-    a = returns.select(F.col("ticker").alias("ticker_a"), "date", F.col("daily_return").alias("x"))
-    b = returns.select(F.col("ticker").alias("ticker_b"), "date", F.col("daily_return").alias("y"))
-    pairs = a.join(b, "date").where(F.col("ticker_a") < F.col("ticker_b"))
+CORRELATION_BLOCK = 64
+
+
+def _block_pair_correlations(block: int):
+    def per_block_pair(pdf):
+        import numpy as np
+        import pandas as pd
+
+        ba, bb = int(pdf["ba"].iloc[0]), int(pdf["bb"].iloc[0])
+        a = np.array(pdf["va"].tolist(), dtype="float64").reshape(len(pdf), block)
+        b = np.array(pdf["vb"].tolist(), dtype="float64").reshape(len(pdf), block)
+        ma, mb = ~np.isnan(a), ~np.isnan(b)
+        a0, b0 = np.where(ma, a, 0.0), np.where(mb, b, 0.0)
+        fa, fb = ma.astype("float64"), mb.astype("float64")
+        n = fa.T @ fb
+        sx, sy = a0.T @ fb, fa.T @ b0
+        sxx, syy, sxy = (a0 * a0).T @ fb, fa.T @ (b0 * b0), a0.T @ b0
+        with np.errstate(divide="ignore", invalid="ignore"):
+            cov = sxy - sx * sy / n
+            vx = sxx - sx * sx / n
+            vy = syy - sy * sy / n
+            ok = (n >= 2) & (vx > 1e-12 * sxx) & (vy > 1e-12 * syy)
+            corr = np.where(ok, cov / np.sqrt(vx * vy), np.nan)
+        ia = ba * block + np.arange(block)[:, None] + np.zeros((1, block), dtype="int64")
+        ib = bb * block + np.arange(block)[None, :] + np.zeros((block, 1), dtype="int64")
+        keep = (n > 0) & (ia < ib)
+        out = pd.DataFrame(
+            {"ia": ia[keep], "ib": ib[keep], "common_dates": n[keep].astype("int64"), "correlation": np.clip(corr[keep], -1.0, 1.0)}
+        )
+        out.loc[~ok[keep], "correlation"] = None
+        return out
+
+    return per_block_pair
+
+
+def returns_correlation(returns: DataFrame, block: int = CORRELATION_BLOCK) -> DataFrame:
+    """Pearson correlation of every ticker pair over the dates both have a return.
+
+    Tickers are numbered in ascending order and cut into blocks of ``block``.  Per date and
+    block, the (mean-shifted) returns form one dense vector; the vectors of two blocks meet
+    on their common dates, and each block pair reduces its dates with six Gram products in
+    NumPy (pair counts, sums, sums of squares and cross products).  One date emits one row
+    per block pair, not one per ticker pair, and a block pair's group holds at most one row
+    per trading day.  Constant series and pairs with fewer than two common dates give NULL.
+    """
+    tickers = returns.select("ticker").distinct()
+    idx = tickers.select(
+        "ticker", (F.row_number().over(Window.orderBy("ticker")) - 1).cast("long").alias("i")
+    )
+    means = returns.groupBy("ticker").agg(F.avg("daily_return").alias("_mu"))
+    shifted = (
+        returns.join(small_side(means), "ticker")
+        .join(small_side(idx), "ticker")
+        .select(
+            "date",
+            (F.col("i") / block).cast("long").alias("blk"),
+            (F.col("i") % block).cast("int").alias("pos"),
+            (F.col("daily_return") - F.col("_mu")).alias("x"),
+        )
+    )
+    vectors = shifted.groupBy("date", "blk").agg(
+        F.map_from_entries(F.collect_list(F.struct("pos", "x"))).alias("_m")
+    ).select(
+        "date",
+        "blk",
+        F.transform(F.sequence(F.lit(0), F.lit(block - 1)), lambda k: F.col("_m")[k]).alias("v"),
+    )
+    a, b = vectors.alias("a"), vectors.alias("b")
+    pairs = a.join(b, (F.col("a.date") == F.col("b.date")) & (F.col("a.blk") <= F.col("b.blk"))).select(
+        F.col("a.blk").alias("ba"), F.col("b.blk").alias("bb"), F.col("a.v").alias("va"), F.col("b.v").alias("vb")
+    )
+    corr = pairs.groupBy("ba", "bb").applyInPandas(
+        _block_pair_correlations(block), "ia long, ib long, common_dates long, correlation double"
+    )
+    names_a = idx.select(F.col("i").alias("ia"), F.col("ticker").alias("ticker_a"))
+    names_b = idx.select(F.col("i").alias("ib"), F.col("ticker").alias("ticker_b"))
     return (
-        pairs.groupBy("ticker_a", "ticker_b")
-        .agg(F.count(F.lit(1)).alias("common_dates"), safe_corr(F.col("x"), F.col("y")).alias("correlation"))
+        corr.join(small_side(names_a), "ia")
+        .join(small_side(names_b), "ib")
+        .select("ticker_a", "ticker_b", "common_dates", "correlation")
         .orderBy("ticker_a", "ticker_b")
     )
 
