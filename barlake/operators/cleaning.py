@@ -311,7 +311,7 @@ def quality_report(bars: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) stating what the cleaning tables hold, over the landing
+# Result SQL (DuckDB dialect) stating what the cleaning tables hold, over the landing
 # tables registered as views under their own names.  Tests compare the jobs with it.
 # ---------------------------------------------------------------------------------------
 

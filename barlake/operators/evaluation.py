@@ -280,7 +280,7 @@ def model_metrics_long(comparison: DataFrame) -> DataFrame:
     return comparison.unpivot("model", METRICS, "metric", "score").orderBy("model", "metric")
 
 
-# Reference SQL (DuckDB dialect) over the landing tables registered as views.
+# Result SQL (DuckDB dialect) over the landing tables registered as views.
 def over_model_rows(body: str) -> str:
     from barlake.operators.features import FEATURED_BARS_SQL
 

@@ -76,7 +76,7 @@ def featured_summary(featured: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) over the landing tables registered as views.
+# Result SQL (DuckDB dialect) over the landing tables registered as views.
 _W = "OVER (PARTITION BY ticker ORDER BY date"
 
 

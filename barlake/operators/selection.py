@@ -27,7 +27,7 @@ def bar_range_select(bars: DataFrame, requests: DataFrame, default_start=DEFAULT
     return joined.select("request_id", *schemas.CLEAN_COLUMNS)
 
 
-# Reference SQL (DuckDB dialect) over the landing tables registered as views.
+# Result SQL (DuckDB dialect) over the landing tables registered as views.
 BAR_RANGE_SELECT_SQL = with_clean_bars(
     """SELECT r.request_id, b.* FROM clean_bars b JOIN bar_requests r ON r.ticker = b.ticker
 WHERE b.date >= coalesce(r.start_date, DATE '2018-01-01') AND (r.end_date IS NULL OR b.date < r.end_date)"""

@@ -56,7 +56,7 @@ def price_volume_series(bars: DataFrame, meta: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) over the landing tables registered as views.
+# Result SQL (DuckDB dialect) over the landing tables registered as views.
 
 
 _RETURNS_CTE = """, returns AS (

@@ -371,7 +371,7 @@ def monthly_returns_box(monthly: DataFrame, whisker: float = WHISKER_IQR) -> Dat
     )
 
 
-# Reference SQL (DuckDB dialect) over the landing tables registered as views.
+# Result SQL (DuckDB dialect) over the landing tables registered as views.
 _RETURNS = """, returns AS (
   SELECT * FROM (
     SELECT ticker, date,

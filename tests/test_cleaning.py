@@ -137,7 +137,7 @@ def test_result_does_not_depend_on_partitioning(spark, sf001):
         ("QUALITY_REPORT_SQL", ["ticker"]),
     ],
 )
-def test_matches_reference_sql(spark, sf01, name, key):
+def test_matches_result_sql(spark, sf01, name, key):
     raw = tables.raw_bars(spark, sf01)
     meta = tables.ticker_meta(spark, sf01)
     tagged = cleaning.tag_lines(raw)
@@ -152,7 +152,7 @@ def test_matches_reference_sql(spark, sf01, name, key):
     assert_frames_match(job.toPandas(), expected, key)
 
 
-def test_validation_report_matches_reference_sql(spark, sf01):
+def test_validation_report_matches_result_sql(spark, sf01):
     raw = tables.raw_bars(spark, sf01)
     tagged = cleaning.tag_lines(raw)
     bars = cleaning.clean_bars(tagged, tables.ticker_meta(spark, sf01))

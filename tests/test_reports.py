@@ -34,7 +34,7 @@ def star(spark, sf01):
 
 
 @pytest.mark.parametrize("name", sorted(REPORT_KEYS))
-def test_report_matches_reference_sql(spark, sf01, star, name):
+def test_report_matches_result_sql(spark, sf01, star, name):
     stocks, prices = star
     got = reports.REPORTS[name](stocks, prices).toPandas()
     sql = getattr(reports, f"{name.upper()}_SQL")
@@ -43,7 +43,7 @@ def test_report_matches_reference_sql(spark, sf01, star, name):
 
 
 @pytest.mark.parametrize("name,key", [("STOCKS_SQL", ["stock_id"]), ("DAILY_PRICES_SQL", ["price_id"])])
-def test_star_schema_matches_reference_sql(sf01, star, name, key):
+def test_star_schema_matches_result_sql(sf01, star, name, key):
     stocks, prices = star
     got = (stocks if name == "STOCKS_SQL" else prices).toPandas()
     expected = duck_for(sf01).execute(getattr(reports, name)).df()
