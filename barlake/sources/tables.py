@@ -41,3 +41,32 @@ def bar_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def vendor_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "vendor_bars")
+
+
+class MissingStageTable(FileNotFoundError):
+    """A stage table that a later stage reads has not been written."""
+
+
+def _read_stage(spark: SparkSession, path: str, schema, fmt: str) -> DataFrame:
+    reader = spark.read.schema(schema)
+    try:
+        if fmt == "csv":
+            df = reader.option("header", True).option("mode", "FAILFAST").csv(path)
+        else:
+            df = reader.parquet(path)
+        df.limit(0).collect()
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            raise MissingStageTable(f"stage table not found: {path}") from exc
+        raise
+    return df
+
+
+def read_clean_bars(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Clean bars written by the cleaning stage, with dates typed (Parquet or CSV with header)."""
+    return _read_stage(spark, path, schemas.CLEAN_BARS, fmt)
+
+
+def read_featured_bars(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Featured bars written by the feature stage, with the declared feature types."""
+    return _read_stage(spark, path, schemas.FEATURED_BARS, fmt)

@@ -122,3 +122,16 @@ def test_stream_equals_batch_across_a_restart(spark, tmp_path, sf001):
     audit = {r["check_name"]: (r["rows_evaluated"], r["rows_failed"]) for r in clean_stream.current_audit(spark, changes).collect()}
     batch = {r["check_name"]: (r["rows_evaluated"], r["rows_failed"]) for r in cleaning.hard_check_totals(tagged).collect()}
     assert audit == batch
+
+
+def test_stage_tables_reload_typed(spark, tmp_path):
+    from barlake.sources import sinks, tables
+
+    bars = spark.createDataFrame(
+        [(dt.date(2020, 1, 2), 1.0, 2.0, 0.5, 1.5, 1.4, 10, "AAA", "A, Inc.")], schemas.CLEAN_BARS
+    )
+    sinks.write_csv(bars, str(tmp_path / "clean_csv"), single_file=True)
+    back = tables.read_clean_bars(spark, str(tmp_path / "clean_csv"), fmt="csv").first()
+    assert back["date"] == dt.date(2020, 1, 2) and back["company_name"] == "A, Inc." and back["volume"] == 10
+    with pytest.raises(tables.MissingStageTable):
+        tables.read_featured_bars(spark, str(tmp_path / "nothing_here"))
