@@ -159,3 +159,23 @@ def test_validation_report_matches_result_sql(spark, sf01):
     got = cleaning.validation_report(tagged, bars).drop("description").toPandas()
     expected = duck_for(sf01).execute(cleaning.VALIDATION_REPORT_SQL).df().drop(columns=["description"])
     assert_frames_match(got, expected, ["check_name"])
+
+
+def test_hot_key_with_many_copies(spark):
+    # Made-up landing lines: one (ticker, date) re-sent thousands of times, some corrected.
+    import pandas as pd
+
+    rows = []
+    for i in range(3000):
+        rows.append(("2021-03-01", 10 + (i % 7 == 3), 11, 9, 10, 10, 100, "HOT"))
+    for d in range(1, 28):
+        rows.append((f"2021-02-{d:02d}", 10, 11, 9, 10.5, 10, 100 + d, " hot\t"))
+    rows.append(("2021-03-01", 10, 11, 9, 10, 10, 999, "HOT"))
+    tagged = cleaning.tag_lines(raw_frame(spark, rows))
+    got = {r["rule"]: r["count"] for r in tagged.groupBy("rule").count().collect()}
+    assert got == {None: 28, "duplicate_ticker_date": 3000}
+    kept = cleaning.kept_lines(tagged).where("date = '2021-03-01'").collect()
+    assert len(kept) == 1 and kept[0]["seq"] == 0 and kept[0]["volume"] == 100
+    frame = pd.DataFrame(rows, columns=schemas.RAW_COLUMNS)
+    frame["key"] = frame["ticker"].str.strip().str.upper() + frame["date"]
+    assert cleaning.kept_lines(tagged).count() == frame["key"].nunique()
