@@ -64,19 +64,19 @@ def clean_stage(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str,
     tagged = source.tagged
     clean_src = cleaning.clean_bars_with_source(tagged, meta)
     clean = sinks.write_parquet(clean_src.select(*schemas.CLEAN_COLUMNS), _p(out_dir, "clean_bars"))
-    out = {
-        "tagged": tagged,
-        "clean_with_source": clean_src,
-        "clean": clean,
-        "meta": meta,
-        "rejected_raw_rows": sinks.write_parquet(cleaning.rejected_lines(tagged), _p(out_dir, "rejected_raw_rows")),
-        "audit_by_file": sinks.write_report(cleaning.audit_by_file(tagged), _p(out_dir, "audit_by_file")),
-        "validation_report": sinks.write_report(
-            cleaning.validation_report(tagged, clean), _p(out_dir, "validation_report")
-        ),
-        "quality_report": sinks.write_report(cleaning.quality_report(clean), _p(out_dir, "quality_report")),
-    }
-    return out
+    written = sinks.write_concurrently(
+        {
+            "rejected_raw_rows": lambda: sinks.write_parquet(
+                cleaning.rejected_lines(tagged), _p(out_dir, "rejected_raw_rows")
+            ),
+            "audit_by_file": lambda: sinks.write_report(cleaning.audit_by_file(tagged), _p(out_dir, "audit_by_file")),
+            "validation_report": lambda: sinks.write_report(
+                cleaning.validation_report(tagged, clean), _p(out_dir, "validation_report")
+            ),
+            "quality_report": lambda: sinks.write_report(cleaning.quality_report(clean), _p(out_dir, "quality_report")),
+        }
+    )
+    return {"tagged": tagged, "clean_with_source": clean_src, "clean": clean, "meta": meta, **written}
 
 
 def load_stage(clean_with_source: DataFrame, meta: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -86,11 +86,13 @@ def load_stage(clean_with_source: DataFrame, meta: DataFrame, out_dir: str) -> t
 
 def report_stage(stocks: DataFrame, daily_prices: DataFrame, out_dir: str) -> dict[str, str]:
     """Every report of the catalog, written as one CSV file per report."""
-    paths = {}
-    for name, fn in reports.REPORTS.items():
-        path = _p(out_dir, f"reports/{name}")
-        sinks.write_report(fn(stocks, daily_prices), path)
-        paths[name] = path
+    paths = {name: _p(out_dir, f"reports/{name}") for name in reports.REPORTS}
+    sinks.write_concurrently(
+        {
+            name: (lambda fn=fn, path=paths[name]: sinks.write_report(fn(stocks, daily_prices), path))
+            for name, fn in reports.REPORTS.items()
+        }
+    )
     return paths
 
 
@@ -120,11 +122,11 @@ def eda_tables(clean: DataFrame, meta: DataFrame) -> dict[str, DataFrame]:
 
 def eda_stage(clean: DataFrame, meta: DataFrame, out_dir: str) -> dict[str, str]:
     """Writes every exploratory table as Parquet under ``eda/``."""
-    paths = {}
-    for name, df in eda_tables(clean, meta).items():
-        path = _p(out_dir, f"eda/{name}")
-        sinks.write_parquet(df, path)
-        paths[name] = path
+    tables = eda_tables(clean, meta)
+    paths = {name: _p(out_dir, f"eda/{name}") for name in tables}
+    sinks.write_concurrently(
+        {name: (lambda df=df, path=paths[name]: sinks.write_parquet(df, path)) for name, df in tables.items()}
+    )
     return paths
 
 
@@ -178,13 +180,18 @@ def model_stage(
     )
     every = scored.unionByName(baseline)
     m = _p(out_dir, "metrics")
-    sinks.write_report(evaluation.confusion_matrix(every), f"{m}/confusion_matrix")
-    sinks.write_report(evaluation.classification_report(scored), f"{m}/classification_report")
-    sinks.write_report(evaluation.roc_curve(scored), f"{m}/roc_curve")
-    sinks.write_report(evaluation.roc_auc(scored), f"{m}/roc_auc")
-    sinks.write_report(modeling.feature_importance(fitted), f"{m}/feature_importance")
-    sinks.write_report(modeling.feature_correlation(featured), f"{m}/feature_correlation")
-    sinks.write_report(modeling.standard_scale(split), f"{m}/standard_scale")
+    files = {
+        "confusion_matrix": lambda: evaluation.confusion_matrix(every),
+        "classification_report": lambda: evaluation.classification_report(scored),
+        "roc_curve": lambda: evaluation.roc_curve(scored),
+        "roc_auc": lambda: evaluation.roc_auc(scored),
+        "feature_importance": lambda: modeling.feature_importance(fitted),
+        "feature_correlation": lambda: modeling.feature_correlation(featured),
+        "standard_scale": lambda: modeling.standard_scale(split),
+    }
+    sinks.write_concurrently(
+        {name: (lambda make=make, name=name: sinks.write_report(make(), f"{m}/{name}")) for name, make in files.items()}
+    )
     comparison = sinks.write_report(evaluation.model_comparison(every, split), f"{m}/model_comparison")
     sinks.write_report(evaluation.model_metrics_long(comparison), f"{m}/model_metrics_long")
     return comparison

@@ -44,3 +44,16 @@ def write_report(df: DataFrame, path: str) -> DataFrame:
     out = df.persist()
     write_csv(_csv_ready(out), path, single_file=True)
     return out
+
+
+def write_concurrently(writes: dict, max_workers: int = 4) -> dict:
+    """Run independent writes (name -> zero-argument callable) as concurrent Spark jobs.
+
+    Small report jobs each leave most executor slots idle; submitting them together lets the
+    scheduler fill the cluster.  Results come back by name; the first failure is raised.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max_workers) as pool:
+        futures = {name: pool.submit(fn) for name, fn in writes.items()}
+        return {name: f.result() for name, f in futures.items()}
