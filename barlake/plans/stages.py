@@ -141,8 +141,8 @@ def highlights_stage(clean: DataFrame, out_dir: str) -> DataFrame:
             F.concat(F.lit("- Rows: "), F.col("total_rows").cast("string")),
             F.concat(F.lit("- Dates: "), F.col("first_date").cast("string"), F.lit(" to "), F.col("last_date").cast("string")),
             F.concat(F.lit("- Tickers ("), F.col("stock_count").cast("string"), F.lit("): "), F.col("tickers")),
-            F.concat(F.lit("- Highest average close: "), F.col("top_close_ticker"), F.lit(" ("), F.col("top_close").cast("string"), F.lit(")")),
-            F.concat(F.lit("- Highest average volume: "), F.col("top_volume_ticker"), F.lit(" ("), F.col("top_volume").cast("string"), F.lit(")")),
+            F.concat(F.lit("- Highest average close: "), F.col("top_close_ticker"), F.lit(" ("), F.format_number("top_close", 2), F.lit(")")),
+            F.concat(F.lit("- Highest average volume: "), F.col("top_volume_ticker"), F.lit(" ("), F.format_number("top_volume", 2), F.lit(")")),
         ).alias("value")
     )
     text.coalesce(1).write.mode("overwrite").text(_p(out_dir, "dataset_highlights_md"))

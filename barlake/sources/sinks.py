@@ -39,11 +39,12 @@ def _csv_ready(df: DataFrame) -> DataFrame:
 def write_report(df: DataFrame, path: str) -> DataFrame:
     """A small report as one CSV file (header, quoted where needed) at ``path``.
 
-    Returns the report, persisted, so the caller reads it without recomputing it.
+    Returns the written report read back with its schema (list columns, written as JSON
+    text, come back as text).
     """
-    out = df.persist()
-    write_csv(_csv_ready(out), path, single_file=True)
-    return out
+    ready = _csv_ready(df)
+    write_csv(ready, path, single_file=True)
+    return df.sparkSession.read.schema(ready.schema).option("header", True).csv(path)
 
 
 def write_concurrently(writes: dict, max_workers: int = 4) -> dict:
