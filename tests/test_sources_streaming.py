@@ -122,6 +122,9 @@ def test_stream_equals_batch_across_a_restart(spark, tmp_path, sf001):
     audit = {r["check_name"]: (r["rows_evaluated"], r["rows_failed"]) for r in clean_stream.current_audit(spark, changes).collect()}
     batch = {r["check_name"]: (r["rows_evaluated"], r["rows_failed"]) for r in cleaning.hard_check_totals(tagged).collect()}
     assert audit == batch
+    streamed = {r["check_name"]: (r["rows_evaluated"], r["rows_failed"]) for r in clean_stream.current_validation_report(spark, changes, meta).collect()}
+    report = {r["check_name"]: (r["rows_evaluated"], r["rows_failed"]) for r in cleaning.validation_report(tagged, cleaning.clean_bars(tagged, meta)).collect()}
+    assert streamed == report and len(streamed) == 8
 
 
 def test_stage_tables_reload_typed(spark, tmp_path):
