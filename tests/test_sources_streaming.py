@@ -113,6 +113,7 @@ def test_stream_equals_batch_across_a_restart(spark, tmp_path, sf001):
     landing, changes, ckpt = str(tmp_path / "landing"), str(tmp_path / "changes"), str(tmp_path / "ckpt")
     first.write.mode("append").parquet(landing)
     clean_stream.start_clean_stream(clean_stream.read_raw_stream(spark, landing), changes, ckpt).awaitTermination()
+    assert clean_stream.compact_changes(spark, changes) >= 0
     second.write.mode("append").parquet(landing)
     clean_stream.start_clean_stream(clean_stream.read_raw_stream(spark, landing), changes, ckpt).awaitTermination()
     got = clean_stream.current_clean_bars(spark, changes, meta).toPandas()
