@@ -25,7 +25,7 @@ from barlake.operators import (
 from barlake.plans import stages
 from barlake.plans.bars import BarTables
 from barlake.session import fresh_work_dir
-from barlake.operators import selection
+from barlake.operators import reconcile, selection
 from barlake.sources import vendor
 
 _FITS: dict[tuple, modeling.FittedModels] = {}
@@ -305,3 +305,11 @@ def vendor_download_normalize(spark: SparkSession, tables_dir: str) -> DataFrame
 def bar_range_select(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     return selection.bar_range_select(t.clean, t.table("bar_requests"))
+
+
+def vendor_landed_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ticker, how far the vendor's pulls agree with the landed clean bars."""
+    t = _t(spark, tables_dir)
+    requests = t.table("bar_requests")
+    pulls = vendor.normalize_vendor_pulls(t.table("vendor_bars"), requests)
+    return reconcile.vendor_landed_reconcile(t.clean, reconcile.latest_vendor_bars(pulls, requests))

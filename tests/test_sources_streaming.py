@@ -55,6 +55,7 @@ def test_line_numbers_survive_many_splits(spark, tmp_path):
 
 
 def vendor_frames(spark):
+    # Made-up requests and vendor rows for the test.
     req = spark.createDataFrame(
         [(1, "AAA", None, None, dt.datetime(2024, 1, 1)), (2, "BBB", dt.date(2020, 1, 3), dt.date(2020, 1, 5), dt.datetime(2024, 1, 1)),
          (3, "NOPE", None, None, dt.datetime(2024, 1, 1))],
@@ -139,3 +140,29 @@ def test_stage_tables_reload_typed(spark, tmp_path):
     assert back["date"] == dt.date(2020, 1, 2) and back["company_name"] == "A, Inc." and back["volume"] == 10
     with pytest.raises(tables.MissingStageTable):
         tables.read_featured_bars(spark, str(tmp_path / "nothing_here"))
+
+
+def test_vendor_landed_reconcile(spark):
+    from barlake.operators import reconcile
+
+    d = dt.date(2020, 1, 1)
+    clean = spark.createDataFrame(
+        [(d + dt.timedelta(days=i), 1.0, 2.0, 1.0, 1.5 + i, 1.5, 10, "AAA", "A") for i in range(4)], schemas.CLEAN_BARS
+    )
+    req = spark.createDataFrame(
+        [(1, "AAA", None, None, dt.datetime(2024, 1, 1)), (2, "AAA", None, None, dt.datetime(2024, 2, 1))], schemas.BAR_REQUESTS
+    )
+    nan = float("nan")
+    # Made-up vendor pull rows for the test.
+    rows = [
+        (1, d, 1.0, 2.0, 1.0, 9.9, 1.5, 10),                      # older pull, overridden
+        (2, d, 1.0, 2.0, 1.0, 1.5, 1.5, 10),                      # agrees
+        (2, d + dt.timedelta(days=1), 1.0, 2.0, 1.0, 2.6, 1.5, 11),  # close and volume differ
+        (2, d + dt.timedelta(days=2), nan, nan, nan, nan, nan, None),  # closed day
+        (2, d + dt.timedelta(days=9), 1.0, 2.0, 1.0, 1.0, 1.0, 1),   # vendor only
+    ]
+    pulls = spark.createDataFrame(rows, "request_id long, date date, open double, high double, low double, close double, adj_close double, volume long").withColumn("ticker", F.lit("AAA"))
+    out = reconcile.vendor_landed_reconcile(clean, reconcile.latest_vendor_bars(pulls, req)).first()
+    assert (out["landed_dates"], out["vendor_dates"], out["common_dates"]) == (4, 3, 2)
+    assert (out["landed_only"], out["vendor_only"]) == (2, 1)
+    assert (out["close_mismatches"], out["adj_close_mismatches"], out["volume_mismatches"]) == (1, 0, 1)
