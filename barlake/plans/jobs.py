@@ -26,7 +26,7 @@ from barlake.plans import stages
 from barlake.plans.bars import BarTables
 from barlake.session import fresh_work_dir
 from barlake.operators import reconcile, selection
-from barlake.sources import vendor
+from barlake.sources import sinks, vendor
 
 _FITS: dict[tuple, modeling.FittedModels] = {}
 
@@ -59,8 +59,6 @@ def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rejected_raw_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quarantine table, written and returned."""
-    from barlake.sources import sinks
-
     path = f"{fresh_work_dir(spark, 'quarantine')}/rejected_raw_rows"
     return sinks.write_parquet(cleaning.rejected_lines(_t(spark, tables_dir).tagged), path)
 
