@@ -44,7 +44,10 @@ def chronological_split(rows: DataFrame, train_share: float = TRAIN_SHARE) -> Da
 
 
 def ticker_index(rows: DataFrame) -> DataFrame:
-    """Tickers numbered 0..K-1 in ascending code-point order, with ``n_tickers`` = K."""
+    """Tickers numbered 0..K-1 in ascending code-point order, with ``n_tickers`` = K.
+
+    The numbering window runs over the distinct tickers only (one row each), never over bars.
+    """
     tickers = rows.select("ticker").distinct()
     return tickers.select(
         "ticker",

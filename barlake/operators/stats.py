@@ -276,6 +276,7 @@ def returns_correlation(returns: DataFrame, block: int = CORRELATION_BLOCK) -> D
     per trading day.  Constant series and pairs with fewer than two common dates give NULL.
     """
     tickers = returns.select("ticker").distinct()
+    # Numbering runs over the distinct tickers, one row each.
     idx = tickers.select(
         "ticker", (F.row_number().over(Window.orderBy("ticker")) - 1).cast("long").alias("i")
     )

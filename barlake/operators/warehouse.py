@@ -25,7 +25,10 @@ class LoadError(RuntimeError):
 
 
 def stocks_dimension(bars: DataFrame, meta: DataFrame) -> DataFrame:
-    """One row per clean ticker: ``stock_id`` (rank by ticker), company name and sector."""
+    """One row per clean ticker: ``stock_id`` (rank by ticker), company name and sector.
+
+    The ranking window sees the distinct tickers only, one row each.
+    """
     sectors = meta.select(
         normalize_ticker(F.col("ticker")).alias("ticker"), F.col("sector").alias("_sector")
     ).dropDuplicates(["ticker"])
