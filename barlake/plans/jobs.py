@@ -26,7 +26,7 @@ from barlake.plans import stages
 from barlake.plans.bars import BarTables
 from barlake.session import fresh_work_dir
 from barlake.operators import reconcile, selection
-from barlake.sources import sinks, vendor
+from barlake.sources import landed_csv, sinks, vendor
 
 _FITS: dict[tuple, modeling.FittedModels] = {}
 
@@ -311,3 +311,8 @@ def vendor_landed_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     requests = t.table("bar_requests")
     pulls = vendor.normalize_vendor_pulls(t.table("vendor_bars"), requests)
     return reconcile.vendor_landed_reconcile(t.clean, reconcile.latest_vendor_bars(pulls, requests))
+
+
+def bar_file_header_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landing file, how its header differs from the standard eight columns."""
+    return landed_csv.header_audit(_t(spark, tables_dir).table("bar_files"))

@@ -166,3 +166,18 @@ def test_vendor_landed_reconcile(spark):
     assert (out["landed_dates"], out["vendor_dates"], out["common_dates"]) == (4, 3, 2)
     assert (out["landed_only"], out["vendor_only"]) == (2, 1)
     assert (out["close_mismatches"], out["adj_close_mismatches"], out["volume_mismatches"]) == (1, 0, 1)
+
+
+def test_header_audit(spark):
+    from barlake.sources import landed_csv
+
+    files = spark.createDataFrame(
+        [("raw/a_raw.csv", " Date , Open,High,Low,Close,Adj_Close,Volume,Ticker", dt.datetime(2020, 1, 1), None),
+         ("raw/b_raw.csv", "close,ticker,date,low,high,open,volume,adj_close,source", dt.datetime(2020, 1, 1), "x"),
+         ("raw/c_raw.csv", "date,open,high,low,close,adj_close,ticker", dt.datetime(2020, 1, 1), "x")],
+        schemas.BAR_FILES,
+    )
+    got = {r["source_file"]: r for r in landed_csv.header_audit(files).collect()}
+    assert got["raw/a_raw.csv"]["standard_order"] and got["raw/a_raw.csv"]["extra_columns"] == []
+    assert got["raw/b_raw.csv"]["extra_columns"] == ["source"] and not got["raw/b_raw.csv"]["standard_order"]
+    assert got["raw/c_raw.csv"]["missing_columns"] == ["volume"]
