@@ -10,10 +10,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing white space: ASCII spaces, tabs and line breaks, Unicode space
-# separators such as the no-break space, and the C0/C1 separator controls.
-SPACE_CLASS = r"[\s\p{Z}\x{1c}-\x{1f}\x{85}]"
-EDGE_SPACE = rf"^{SPACE_CLASS}+|{SPACE_CLASS}+$"
+# White space stripped from the edges of vendor text, as code points: tab, line feed, vertical
+# tab, form feed, carriage return, the separator controls 0x1c-0x1f, next line (0x85), and the
+# Unicode space, line and paragraph separators (space, no-break space, ogham space mark, the
+# en quad to hair space range, line and paragraph separators, narrow no-break space, medium
+# mathematical space, ideographic space).
+SPACE_CODE_POINTS = (
+    0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x1C, 0x1D, 0x1E, 0x1F, 0x85,
+    0x20, 0xA0, 0x1680, 0x2000, 0x2001, 0x2002, 0x2003, 0x2004, 0x2005, 0x2006,
+    0x2007, 0x2008, 0x2009, 0x200A, 0x2028, 0x2029, 0x202F, 0x205F, 0x3000,
+)
+SPACE_CHARS = "".join(chr(c) for c in SPACE_CODE_POINTS)
 
 # Decimal text: optional sign, digits with an optional point, optional exponent.
 DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -23,8 +30,12 @@ DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{1,2}:[0-9]{2}(:[0-9]{2}(\.[0
 
 
 def strip_space(c: Column) -> Column:
-    """Remove surrounding white space, tabs included (``trim`` only removes spaces)."""
-    return F.regexp_replace(c, EDGE_SPACE, "")
+    """Remove surrounding white space, tabs and no-break spaces included.
+
+    ``trim`` only removes spaces; ``btrim`` with an explicit character set strips them all
+    without running a regular expression per value.
+    """
+    return F.btrim(c, F.lit(SPACE_CHARS))
 
 
 def normalize_ticker(c: Column) -> Column:
@@ -32,10 +43,20 @@ def normalize_ticker(c: Column) -> Column:
     return F.upper(strip_space(c))
 
 
+# Characters decimal text may contain.
+DECIMAL_CHARS = "0123456789+-.eE"
+
+
 def parse_decimal(c: Column) -> Column:
-    """Decimal text to DOUBLE; anything else (``NaN``, ``abc``, ``1.2.3``, ``-``) is NULL."""
+    """Decimal text to DOUBLE; anything else (``NaN``, ``abc``, ``1.2.3``, ``-``) is NULL.
+
+    Text made only of digits, signs, points and exponent marks is cast; the cast rejects any
+    malformed arrangement of them, so together they accept exactly ``DECIMAL_TEXT``
+    (special words such as ``NaN`` or ``Infinity`` and suffixes such as ``1.5d`` contain
+    other characters).
+    """
     t = strip_space(c)
-    return F.when(t.rlike(DECIMAL_TEXT), t.try_cast("double"))
+    return F.when(F.translate(t, DECIMAL_CHARS, "") == "", t.try_cast("double"))
 
 
 def parse_trade_date(c: Column) -> Column:

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from barlake import schemas
 from barlake.functions.numeric import round_half_even
 from barlake.functions.parsing import (
+    SPACE_CHARS,
     normalize_ticker,
     parse_decimal,
     parse_trade_date,
@@ -111,23 +112,8 @@ def coerce_lines(raw: DataFrame) -> DataFrame:
     )
 
 
-def tag_lines(raw: DataFrame) -> DataFrame:
-    """Every raw line with ``rule`` = the first hard rule it fails, NULL when it is kept.
-
-    A line is identified by ``(source_file, seq)``; the first line of a key is the one with
-    the smallest ``seq``, found with a hash aggregate of one long per key.
-    """
-    typed = coerce_lines(raw)
-    key = ["source_file", "parsed_ticker", "parsed_date"]
-    firsts = typed.groupBy(*key).agg(F.min("seq").alias("first_seq"))
-    t, f = typed.alias("t"), firsts.alias("f")
-    cond = (
-        (F.col("t.source_file") == F.col("f.source_file"))
-        & (F.col("t.parsed_ticker") == F.col("f.parsed_ticker"))
-        & F.col("t.parsed_date").eqNullSafe(F.col("f.parsed_date"))
-    )
-    joined = t.join(f, cond, "inner").select("t.*", "f.first_seq")
-
+def row_rule(typed: DataFrame) -> DataFrame:
+    """Adds ``line_rule``: the first of the three row rules a line fails, duplicates aside."""
     nums = [F.col(f"parsed_{c}") for c in schemas.NUMBER_COLUMNS]
     prices = [F.col(f"parsed_{c}") for c in schemas.PRICE_COLUMNS]
     any_missing = F.col("parsed_date").isNull()
@@ -140,12 +126,32 @@ def tag_lines(raw: DataFrame) -> DataFrame:
         & F.col("parsed_close").between(lo, hi)
     )
     rule = (
-        F.when(F.col("seq") != F.col("first_seq"), F.lit(DUPLICATE_CHECK[0]))
-        .when(any_missing, F.lit(NULL_CHECK[0]))
+        F.when(any_missing, F.lit(NULL_CHECK[0]))
         .when(F.least(*prices) <= 0, F.lit(PRICE_CHECK[0]))
         .when(~ohlc_ok, F.lit(OHLC_CHECK[0]))
     )
-    return joined.withColumn("rule", rule).drop("first_seq")
+    return typed.withColumn("line_rule", rule)
+
+
+def tag_lines(raw: DataFrame) -> DataFrame:
+    """Every raw line with ``rule`` = the first hard rule it fails, NULL when it is kept.
+
+    A line is identified by ``(source_file, seq)``; the first line of a key is the one with
+    the smallest ``seq``, found with a hash aggregate of one long per key.  The row rules are
+    evaluated in the scan stage, so the join only carries their result.
+    """
+    typed = row_rule(coerce_lines(raw))
+    key = ["source_file", "parsed_ticker", "parsed_date"]
+    firsts = typed.groupBy(*key).agg(F.min("seq").alias("first_seq"))
+    t, f = typed.alias("t"), firsts.alias("f")
+    cond = (
+        (F.col("t.source_file") == F.col("f.source_file"))
+        & (F.col("t.parsed_ticker") == F.col("f.parsed_ticker"))
+        & F.col("t.parsed_date").eqNullSafe(F.col("f.parsed_date"))
+    )
+    joined = t.join(f, cond, "inner").select("t.*", "f.first_seq")
+    rule = F.when(F.col("seq") != F.col("first_seq"), F.lit(DUPLICATE_CHECK[0])).otherwise(F.col("line_rule"))
+    return joined.withColumn("rule", rule).drop("first_seq", "line_rule")
 
 
 def kept_lines(tagged: DataFrame) -> DataFrame:
@@ -315,8 +321,7 @@ def quality_report(bars: DataFrame) -> DataFrame:
 # tables registered as views under their own names.  Tests compare the jobs with it.
 # ---------------------------------------------------------------------------------------
 
-_SPACE = "[\\s\\p{{Z}}\\x{{1c}}-\\x{{1f}}\\x{{85}}]"
-_STRIP = "regexp_replace({c}, '^" + _SPACE + "+|" + _SPACE + "+$', '', 'g')"
+_STRIP = "trim({c}, '" + SPACE_CHARS + "')"
 
 
 def _sql_number(c: str) -> str:

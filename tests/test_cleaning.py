@@ -179,3 +179,18 @@ def test_hot_key_with_many_copies(spark):
     frame = pd.DataFrame(rows, columns=schemas.RAW_COLUMNS)
     frame["key"] = frame["ticker"].str.strip().str.upper() + frame["date"]
     assert cleaning.kept_lines(tagged).count() == frame["key"].nunique()
+
+
+def test_decimal_parsing_accepts_exactly_decimal_text(spark):
+    import re
+
+    from barlake.functions.parsing import DECIMAL_TEXT, parse_decimal
+
+    texts = ["1", "+1", "-1.5", ".5", "5.", "1e5", "1E-5", "1.e5", ".5e1", "00.5", "1e", "e5", "+-1", "1-", "1.2.3",
+             "--5", "1e5.5", ".", "-", "", "NaN", "Infinity", "-inf", "1.5d", "0x10", "1_0", "1,5", " 7 ", "\t8\t"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = {r["t"]: r["v"] for r in df.select("t", parse_decimal(F.col("t")).alias("v")).collect()}
+    for t in texts:
+        s = t.strip()
+        expected = float(s) if re.match(DECIMAL_TEXT, s) else None
+        assert got[t] == expected, t
