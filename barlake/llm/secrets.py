@@ -16,7 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlake.llm.texts import map_texts
+from barlake.llm.texts import map_texts, written_spans
 
 KINDS = ("assign", "access", "hex", "entropy")
 _ASSIGN = re.compile(r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII)
@@ -71,7 +71,7 @@ def is_random(text: str) -> bool:
 
 def known_secrets(text: str) -> list[Span]:
     """Secrets in a known form, by start, then kind."""
-    found = [Span(*m.span(), "assign") for m in _ASSIGN.finditer(text) if len(m[1]) >= 8]
+    found = [Span(*m.span(), "assign") for m in (_ASSIGN.finditer(text) if "=" in text or ":" in text else ()) if len(m[1]) >= 8]
     found += [Span(*m.span(), "access") for m in _ACCESS.finditer(text)]
     found += [Span(*m.span(), "hex") for m in _HEX.finditer(text)]
     return sorted(found, key=lambda s: (s.start, KINDS.index(s.kind)))
@@ -106,11 +106,6 @@ def scan_secrets(documents: DataFrame, *, doc_col: str = "doc_id", text_col: str
     return map_texts(documents.select(doc_col, text_col), scan, f"doc {doc_type}, known {spans}, spans {spans}")
 
 
-def written_spans(spans: str) -> F.Column:
-    """Spans as ``kind:start:end``, comma-joined."""
-    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-
-
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts and digests of the secrets in every document."""
     found = scan_secrets(spark.read.parquet(f"{tables_dir}/documents.parquet"))
