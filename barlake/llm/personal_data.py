@@ -19,6 +19,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barlake.llm.logistic import Logistic, fit_logistic
 from barlake.llm.texts import map_texts, written_spans
 
 KINDS = ("email", "ip", "card", "phone")
@@ -157,23 +158,12 @@ def estimate_votes(votes: np.ndarray, weight: np.ndarray, rounds: int = 50) -> n
     return truth
 
 
-def fit_classifier(features: np.ndarray, truth: np.ndarray, weight: np.ndarray, ridge: float = 1.0) -> np.ndarray:
-    """Logistic regression on probabilistic labels by Newton steps; the last weight is the intercept."""
-    x = np.column_stack([features, np.ones(len(features))])
-    w = np.zeros(x.shape[1])
-    for _ in range(25):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        slope = x.T @ (weight * (p - truth)) + ridge * w
-        w -= np.linalg.solve((x.T * (weight * p * (1 - p))) @ x + ridge * np.eye(len(w)), slope)
-    return w
-
-
 def _design(features: np.ndarray) -> np.ndarray:
     return np.column_stack([features[:, :1] == np.arange(len(KINDS)), features[:, 1:]]).astype(float)
 
 
-def train_span_classifier(documents: DataFrame, doc_col: str, text_col: str) -> np.ndarray | None:
-    """Classifier weights learned from all candidates of the corpus; None without candidates.
+def train_span_classifier(documents: DataFrame, doc_col: str, text_col: str) -> Logistic | None:
+    """Classifier learned from all candidates of the corpus; None without candidates.
 
     Tasks return counts of feature patterns, of which there are at most a few hundred.
     """
@@ -186,7 +176,7 @@ def train_span_classifier(documents: DataFrame, doc_col: str, text_col: str) ->
     if not patterns:
         return None
     features, weight = np.array([r[0] for r in patterns]), np.array([r[1] for r in patterns], float)
-    return fit_classifier(_design(features), estimate_votes(features[:, 1:5], weight), weight)
+    return fit_logistic(_design(features), estimate_votes(features[:, 1:5], weight), weight)
 
 
 def find_personal_data(documents: DataFrame, *, doc_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -197,7 +187,7 @@ def find_personal_data(documents: DataFrame, *, doc_col: str = "doc_id", text_co
     Null and empty texts give empty arrays, repeated rows repeat their result, and other columns
     are ignored.
     """
-    weights = train_span_classifier(documents, doc_col, text_col)
+    classifier = train_span_classifier(documents, doc_col, text_col)
 
     def scan(chunks: Iterator[list[tuple]]) -> Iterator[list[tuple]]:
         as_rows = lambda spans: [s._asdict() for s in spans]
@@ -205,10 +195,10 @@ def find_personal_data(documents: DataFrame, *, doc_col: str = "doc_id", text_co
             out = []
             for doc, text in rows:
                 base = base_spans(text)
-                more = [] if weights is None else loose_candidates(text, base)
+                more = [] if classifier is None else loose_candidates(text, base)
                 if more:
-                    score = _design(np.array([c.features for c in more])) @ weights[:-1] + weights[-1]
-                    more = [c.span for c, s in zip(more, score) if s > 0]
+                    scores = classifier(_design(np.array([c.features for c in more])))
+                    more = [c.span for c, score in zip(more, scores) if score > 0.5]
                 out.append((doc, as_rows(base), as_rows(sorted(base + more, key=lambda s: (KINDS.index(s.kind), s.start)))))
             yield out
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
@@ -51,15 +50,6 @@ def _struct(schema: str) -> StructType:
     return _parse_datatype_string(schema)
 
 
-def sha256(text: str | bytes) -> str:
-    return hashlib.sha256(text.encode() if isinstance(text, str) else text).hexdigest()
-
-
-def fold(column: str, folds: int) -> Column:
-    """crc32 of a column written as text, modulo ``folds``; decides held-out rows."""
-    return F.pmod(F.crc32(F.col(column).cast("string")), F.lit(folds))
-
-
 def written_spans(spans: str) -> Column:
     """Spans as ``kind:start:end``, comma-joined."""
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
