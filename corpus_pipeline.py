@@ -43,7 +43,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     """Token ids of every document."""
     ranks = byte_pairs.read_ranks(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
     encoded = byte_pairs.encode_documents(docs, ranks)
-    return encoded.select(F.col("doc").alias("doc_id"), "n_tokens", F.split("ids", ",").cast("array<int>").alias("ids"))
+    return encoded.select(F.col("doc").alias("doc_id"), "n_tokens", F.array_remove(F.split("ids", ","), "").cast("array<int>").alias("ids"))
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:

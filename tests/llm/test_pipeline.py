@@ -11,4 +11,4 @@ def test_stages_take_effect(spark, sf01):
             assert docs.schema.names == documents.schema.names
         assert docs.select("doc_id").subtract(before.select("doc_id")).isEmpty()
     assert sizes[0] > sizes[1] == sizes[2] > sizes[3] > sizes[4] == sizes[5] > 0.5 * sizes[0]
-    assert docs.where("n_tokens <> greatest(size(ids), 0) AND n_tokens > 0").isEmpty()
+    assert docs.where("n_tokens <> size(ids)").isEmpty()
