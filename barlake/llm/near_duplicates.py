@@ -55,8 +55,9 @@ def shingles(text: str) -> np.ndarray:
         return np.empty(0, np.uint64)
     if len(_word_hashes) > 500_000:
         _word_hashes.clear()
-    for word in set(words) - _word_hashes.keys():
-        _word_hashes[word] = xxhash.xxh3_64_intdigest(word.encode())
+    for word in words:
+        if word not in _word_hashes:
+            _word_hashes[word] = xxhash.xxh3_64_intdigest(word.encode())
     hashes = np.fromiter(map(_word_hashes.__getitem__, words), np.uint64, len(words))
     size = min(SHINGLE_WORDS, len(words))
     mixed = np.zeros(len(words) - size + 1, np.uint64)
