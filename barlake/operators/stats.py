@@ -178,10 +178,7 @@ def _kde_grid(points: int):
 
         v = pdf["daily_return"].to_numpy(dtype="float64")
         n = len(v)
-        s = v.std(ddof=1) if n >= 2 else 0.0
-        if n < 2 or not s > 0:
-            return pd.DataFrame({"ticker": [], "point": [], "x": [], "density": []})
-        h = s * n ** (-0.2)
+        h = v.std(ddof=1) * n ** (-0.2)
         lo, hi = v.min(), v.max()
         x = lo - (hi - lo) / 2 + np.arange(points) * (2 * (hi - lo) / (points - 1))
         dens = np.zeros(points)
@@ -205,11 +202,12 @@ def returns_kde(returns: DataFrame, points: int = KDE_POINTS) -> DataFrame:
     in chunks.  A ticker's returns are bounded by its trading days (one per date), so a
     group never exceeds ~10,000 values however large the universe grows.
     """
+    spread = _return_ranges(returns).where("n >= 2 AND lo < hi").select("ticker")
     return (
         returns.select("ticker", "daily_return")
+        .join(spread, "ticker", "left_semi")
         .groupBy("ticker")
         .applyInPandas(_kde_grid(points), "ticker string, point int, x double, density double")
-        .orderBy("ticker", "point")
     )
 
 
