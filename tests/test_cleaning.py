@@ -22,34 +22,37 @@ def raw_frame(spark, rows, source="raw/test_raw.csv"):
 
 META_SCHEMA = "ticker string, company_name string, sector string, label string"
 
-# The eight lines of a deliberately dirty landing file, made up for the test.
-DIRTY_ROWS = [
-    ("2020-01-02", 100, 105, 99, 104, 104, 1000000, "TEST"),
-    ("2020-01-02", 100, 105, 99, 104, 104, 1000000, "TEST"),
-    ("2020-01-03", 101, 106, 100, None, 105, 900000, "TEST"),
-    ("2020-01-06", -10, -5, -12, -8, -8, 500000, "TEST"),
-    ("2020-01-07", 200, 95, 100, 102, 102, 800000, "TEST"),
-    ("2020-01-08", 103, 110, 102, 120, 120, 750000, "TEST"),
-    ("2020-01-09", 104, 109, 103, 105, 105, 1100000, "TEST"),
-    ("2020-01-10", 105, 108, 104, 106, 106, 1200000, "TEST"),
+# Lines that break one rule each, in between good ones; the prices are made up for the test.
+MIXED_LINES = [
+    ("2021-03-01", 40, 42, 39, 41, 41, 5000, "WREN"),
+    ("2021-03-02", 41, 43, 40, 42, 42, 0, "WREN"),
+    ("2021-03-02", 41, 43, 40, 42.5, 42, 7000, "WREN"),  # a correction of the line before
+    ("2021-03-03", 42, 44, 41, 43, 43, None, "WREN"),
+    ("2021-03-04", None, 44, 41, 43, 43, 6100, "WREN"),
+    ("2021-03-05", 0, 3, 0, 2, 2, 100, "WREN"),
+    ("2021-03-08", 45, 44, 46, 45, 45, 100, "WREN"),  # low above high
+    ("2021-03-09", 70, 72, 69, 71, 71, 9000, "WREN"),  # up 69 % after a week's gap
+    ("2021-03-02", 41, 43, 40, 42, 42, 0, "WREN"),
+    ("2021-03-10", 70, 72, 69, 70, 70, 8200, "WREN"),
 ]
 
 
-def test_dirty_fixture_counts_per_rule(spark):
-    tagged = cleaning.tag_lines(raw_frame(spark, DIRTY_ROWS))
-    meta = spark.createDataFrame([], META_SCHEMA)
-    bars = cleaning.clean_bars(tagged, meta)
-    assert bars.count() == 3
+def test_counts_per_rule(spark):
+    tagged = cleaning.tag_lines(raw_frame(spark, MIXED_LINES))
+    bars = cleaning.clean_bars(tagged, spark.createDataFrame([], META_SCHEMA))
+    assert sorted(r["date"].day for r in bars.collect()) == [1, 2, 9, 10]
     assert {r["company_name"] for r in bars.collect()} == {"Unknown Company"}
     report = {r["check_name"]: (r["rows_evaluated"], r["rows_failed"]) for r in cleaning.validation_report(tagged, bars).collect()}
-    assert report["schema_required_columns_present"] == (8, 0)
-    assert report["duplicate_ticker_date"] == (8, 1)
-    assert report["null_required_values"] == (7, 1)
-    assert report["negative_or_zero_prices"] == (6, 1)
-    assert report["price_relationship_invariants"] == (5, 2)
-    assert report["zero_volume_days"] == (3, 0)
-    assert report["extreme_daily_returns_gt_50pct"] == (2, 0)
-    assert report["date_gap_above_5_calendar_days"] == (2, 1)
+    assert report == {
+        "schema_required_columns_present": (8, 0),  # counts columns, not lines
+        "duplicate_ticker_date": (10, 2),
+        "null_required_values": (8, 2),
+        "negative_or_zero_prices": (6, 1),
+        "price_relationship_invariants": (5, 1),
+        "zero_volume_days": (4, 1),
+        "extreme_daily_returns_gt_50pct": (3, 1),
+        "date_gap_above_5_calendar_days": (3, 1),
+    }
 
 
 def test_bad_first_line_hides_good_copy(spark):
@@ -103,7 +106,7 @@ def test_extreme_move_and_gap_are_strict(spark):
 
 
 def test_missing_column_raises_naming_source(spark):
-    df = raw_frame(spark, DIRTY_ROWS).drop("volume")
+    df = raw_frame(spark, MIXED_LINES).drop("volume")
     with pytest.raises(ValueError, match="raw_bars.*volume"):
         cleaning.tag_lines(df)
 
