@@ -24,7 +24,7 @@ from barlake.llm.texts import map_texts
 #: How texts are cut into words before encoding; the rank files were made with this pattern.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words encoded by one recursive query, words remembered by a task, tokens decoded at a time.
-QUERY_WORDS, REMEMBERED_WORDS, DECODED_TOKENS = 50_000, 400_000, 2_000_000
+QUERY_WORDS, REMEMBERED_WORDS, DECODED_TOKENS = 20_000, 200_000, 500_000
 #: Words of more bytes contract every pair of the lowest rank in a step, not one, as their steps would else be thousands.
 LONG_BYTES = 200
 
@@ -93,7 +93,7 @@ class BytePairCodec:
         self.ranks = ranks
         self.split = regex.compile(SPLIT)
         self.known: dict[str, str] = {}
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "500MB"})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "250MB"})
         merges = [(ranks[t[:i]], ranks[t[i:]], r) for t, r in ranks.items() for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks]
         self._table("merges", a=[m[0] for m in merges], b=[m[1] for m in merges], rank=[m[2] for m in merges])
         self._table("vocabulary", id=list(ranks.values()), hex=[t.hex() for t in ranks])

@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType, _parse_datatype_string
 
 #: Texts handed to a function at once hold about this many characters.
-CHUNK_CHARS = 8 << 20
+CHUNK_CHARS = 2 << 20
 
 
 def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[list[tuple]]:
