@@ -67,4 +67,4 @@ def parse_trade_date(c: Column) -> Column:
 
 def truncate_to_long(c: Column) -> Column:
     """Whole part of a DOUBLE as BIGINT, toward zero; NULL when out of range."""
-    return F.when(F.abs(c) < F.lit(9.2e18), c.cast("long"))
+    return F.when(F.abs(c) < F.lit(float(2**63)), c.cast("long"))

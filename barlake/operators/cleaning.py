@@ -36,7 +36,6 @@ from barlake.functions.parsing import (
     parse_trade_date,
     truncate_to_long,
 )
-from barlake.session import broadcast_if_small
 
 UNKNOWN_COMPANY = "Unknown Company"
 
@@ -80,6 +79,8 @@ DATE_GAP_CHECK = (
     "Bars more than 5 calendar days after the previous bar; kept.",
 )
 
+# Ticker of lines that name none.
+MISSING_TICKER = "NAN"
 EXTREME_RETURN_PCT = 50.0
 MAX_GAP_DAYS = 5
 
@@ -96,17 +97,20 @@ def require_columns(columns: list[str], source: str, required: list[str] | None
 def coerce_lines(raw: DataFrame) -> DataFrame:
     """Typed view of raw lines: ``parsed_*`` columns beside the untouched text.
 
-    The ticker is normalised (white space stripped, upper case); the date and the six
-    numbers become NULL when their text does not parse.
+    The ticker is normalised (white space stripped, upper case; a missing one reads ``NAN``,
+    so its lines are kept and audited); the date and the six numbers become NULL when their
+    text does not parse, and so does a volume too large for a BIGINT.
     """
     require_columns(raw.columns, "raw_bars", schemas.RAW_COLUMNS + ["source_file", "seq"])
-    parsed = [parse_decimal(F.col(c)).alias(f"parsed_{c}") for c in schemas.NUMBER_COLUMNS]
+    parsed = [parse_decimal(F.col(c)).alias(f"parsed_{c}") for c in schemas.PRICE_COLUMNS]
+    volume = parse_decimal(F.col("volume"))
+    parsed.append(F.when(truncate_to_long(volume).isNotNull(), volume).alias("parsed_volume"))
     keep = ["source_file", "seq"] + schemas.RAW_COLUMNS
     if "ingested_at" in raw.columns:
         keep.append("ingested_at")
     return raw.select(
         *keep,
-        normalize_ticker(F.col("ticker")).alias("parsed_ticker"),
+        F.coalesce(normalize_ticker(F.col("ticker")), F.lit(MISSING_TICKER)).alias("parsed_ticker"),
         parse_trade_date(F.col("date")).alias("parsed_date"),
         *parsed,
     )
@@ -172,7 +176,7 @@ def attach_company(bars: DataFrame, meta: DataFrame) -> DataFrame:
         normalize_ticker(F.col("ticker")).alias("ticker"), F.col("company_name").alias("_company")
     ).dropDuplicates(["ticker"])
     return (
-        bars.join(broadcast_if_small(names), "ticker", "left")
+        bars.join(names, "ticker", "left")
         .withColumn("company_name", F.coalesce(F.col("_company"), F.lit(UNKNOWN_COMPANY)))
         .drop("_company")
     )
@@ -341,7 +345,7 @@ def _sql_date(c: str) -> str:
 TAGGED_LINES_SQL = f"""
 WITH typed AS (
   SELECT source_file, seq, ingested_at, date, open, high, low, close, adj_close, volume, ticker,
-         upper({_STRIP.format(c="ticker")}) AS parsed_ticker,
+         coalesce(upper({_STRIP.format(c="ticker")}), 'NAN') AS parsed_ticker,
          {_sql_date("date")},
          {", ".join(_sql_number(c) for c in schemas.NUMBER_COLUMNS)}
   FROM raw_bars

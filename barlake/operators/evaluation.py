@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from barlake import schemas
 from barlake.functions.numeric import is_finite, round_half_even
 from barlake.operators.features import FEATURED_BARS_SQL
-from barlake.session import small_side
+from barlake.operators.numbering import number_tickers
 
 TRAIN_SHARE = 0.8
-ROC_BUCKETS = 1024
+# Fine score buckets: scores crowd around 0.5, and each bucket is sorted in one task.
+ROC_BUCKETS = 1_000_000
 METRICS = ["accuracy", "precision", "recall", "f1"]
 
 
@@ -47,25 +48,25 @@ def chronological_split(rows: DataFrame, train_share: float = TRAIN_SHARE) -> Da
 def ticker_index(rows: DataFrame) -> DataFrame:
     """Tickers numbered 0..K-1 in ascending code-point order, with ``n_tickers`` = K.
 
-    The numbering window runs over the distinct tickers only (one row each), never over bars.
     """
     tickers = rows.select("ticker").distinct()
-    return tickers.select(
-        "ticker",
-        (F.row_number().over(Window.orderBy("ticker")) - 1).cast("int").alias("ticker_index"),
-        F.count(F.lit(1)).over(Window.partitionBy()).cast("int").alias("n_tickers"),
+    total = tickers.agg(F.count(F.lit(1)).cast("int").alias("n_tickers"))
+    return (
+        number_tickers(tickers)
+        .crossJoin(F.broadcast(total))
+        .select("ticker", F.col("offset").cast("int").alias("ticker_index"), "n_tickers")
     )
 
 
 def ticker_one_hot(rows: DataFrame) -> DataFrame:
     """Each row's ticker as the position of its single 1 among K indicators."""
-    idx = small_side(ticker_index(rows))
+    idx = ticker_index(rows)
     return rows.join(idx, "ticker", "inner").select("ticker", "date", "ticker_index", "n_tickers")
 
 
 def feature_matrix(split_rows: DataFrame) -> DataFrame:
     """Design rows: the eleven features as a list, ticker position, label and split."""
-    idx = small_side(ticker_index(split_rows).select("ticker", "ticker_index"))
+    idx = ticker_index(split_rows).select("ticker", "ticker_index")
     return split_rows.join(idx, "ticker", "inner").select(
         "ticker",
         "date",
@@ -215,7 +216,7 @@ def score_cumulants(predictions: DataFrame, buckets: int = ROC_BUCKETS) -> DataF
     inside = Window.partitionBy("model", "bucket").orderBy(F.col("score").desc()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    return per_score.join(small_side(offsets), ["model", "bucket"], "inner").select(
+    return per_score.join(offsets, ["model", "bucket"], "inner").select(
         "model",
         "score",
         "pos",

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from barlake.functions.parsing import normalize_ticker
 from barlake.operators.cleaning import with_clean_bars
-from barlake.session import broadcast_if_small
 
 
 def ticker_window():
@@ -51,7 +50,7 @@ def price_volume_series(bars: DataFrame, meta: DataFrame) -> DataFrame:
     labels = meta.select(
         normalize_ticker(F.col("ticker")).alias("ticker"), "label"
     ).dropDuplicates(["ticker"])
-    return bars.join(broadcast_if_small(labels), "ticker", "left").select(
+    return bars.join(labels, "ticker", "left").select(
         "ticker", "label", "date", "close", "adj_close", "volume"
     )
 

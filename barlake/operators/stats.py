@@ -8,7 +8,7 @@ values, which the calendar bounds to ~10,000 per ticker.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlake.functions.numeric import (
@@ -18,7 +18,7 @@ from barlake.functions.numeric import (
     sample_skewness,
 )
 from barlake.operators.cleaning import with_clean_bars
-from barlake.session import small_side
+from barlake.operators.numbering import number_tickers
 
 HISTOGRAM_BINS = 80
 KDE_POINTS = 1000
@@ -116,7 +116,7 @@ def yearly_close_complete_years(bars: DataFrame, min_rows: int = COMPLETE_YEAR_R
     )
     years = yearly.groupBy("year").agg(F.max("_n").alias("_most")).where(F.col("_most") >= min_rows)
     return (
-        yearly.join(small_side(years.select("year")), "year", "left_semi")
+        yearly.join(years.select("year"), "year", "left_semi")
         .select("ticker", F.col("year").cast("int").alias("year"), "avg_close")
         .orderBy("ticker", "year")
     )
@@ -143,9 +143,8 @@ def returns_histogram(returns: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFra
         F.when(F.col("lo") == F.col("hi"), F.col("lo") - 0.5).otherwise(F.col("lo")).alias("lo"),
         F.when(F.col("lo") == F.col("hi"), F.col("hi") + 0.5).otherwise(F.col("hi")).alias("hi"),
     ).withColumn("w", (F.col("hi") - F.col("lo")) / bins)
-    rng_b = small_side(rng)
     binned = (
-        returns.join(rng_b, "ticker", "inner")
+        returns.join(rng, "ticker", "inner")
         .select(
             "ticker",
             F.least(
@@ -224,11 +223,29 @@ def returns_mean_std(returns: DataFrame) -> DataFrame:
 
 
 def returns_pivot(returns: DataFrame) -> DataFrame:
-    """Date by ticker table of daily returns (wide form; one column per ticker)."""
-    return returns.groupBy("date").pivot("ticker").agg(F.avg("daily_return")).orderBy("date")
+    """Date by ticker table of daily returns (wide form; one column per ticker).
+
+    The ticker names become the table's columns, so they are listed first; naming them also
+    lifts Spark's limit on the number of pivoted values.
+    """
+    tickers = [r["ticker"] for r in returns.select("ticker").distinct().orderBy("ticker").collect()]
+    return returns.groupBy("date").pivot("ticker", tickers).agg(F.avg("daily_return"))
 
 
 CORRELATION_BLOCK = 64
+# Where centring cancels all but this share of a sum of squares, the pair is computed again.
+CANCELLED_SHARE = 1e-4
+
+
+def _pair_correlation(x, y) -> float:
+    """Pearson correlation of two series centred on their own means; NaN when one is constant."""
+    import numpy as np
+
+    if x.min() == x.max() or y.min() == y.max():
+        return np.nan
+    dx, dy = x / np.abs(x).max(), y / np.abs(y).max()
+    dx, dy = dx - dx.mean(), dy - dy.mean()
+    return float(dx @ dy / np.sqrt((dx @ dx) * (dy @ dy)))
 
 
 def _block_pair_correlations(block: int):
@@ -249,16 +266,18 @@ def _block_pair_correlations(block: int):
             cov = sxy - sx * sy / n
             vx = sxx - sx * sx / n
             vy = syy - sy * sy / n
-            ok = (n >= 2) & (vx > 1e-12 * sxx) & (vy > 1e-12 * syy)
-            corr = np.where(ok, cov / np.sqrt(vx * vy), np.nan)
+            precise = (vx > CANCELLED_SHARE * sxx) & (vy > CANCELLED_SHARE * syy)
+            corr = np.where((n >= 2) & precise, cov / np.sqrt(vx * vy), np.nan)
+        for i, j in np.argwhere((n >= 2) & ~precise):
+            both = ma[:, i] & mb[:, j]
+            corr[i, j] = _pair_correlation(a[both, i], b[both, j])
         ia = ba * block + np.arange(block)[:, None] + np.zeros((1, block), dtype="int64")
         ib = bb * block + np.arange(block)[None, :] + np.zeros((block, 1), dtype="int64")
         keep = (n > 0) & (ia < ib)
         out = pd.DataFrame(
             {"ia": ia[keep], "ib": ib[keep], "common_dates": n[keep].astype("int64"), "correlation": np.clip(corr[keep], -1.0, 1.0)}
         )
-        out.loc[~ok[keep], "correlation"] = None
-        return out
+        return out  # NaN arrives as NULL
 
     return per_block_pair
 
@@ -267,29 +286,21 @@ def returns_correlation(returns: DataFrame, block: int = CORRELATION_BLOCK) -> D
     """Pearson correlation of every ticker pair over the dates both have a return.
 
     Tickers are numbered in ascending order and cut into blocks of ``block``.  Per date and
-    block, the (mean-shifted) returns form one dense vector; the vectors of two blocks meet
+    block, the returns form one dense vector; the vectors of two blocks meet
     on their common dates, and each block pair reduces its dates with six Gram products in
     NumPy (pair counts, sums, sums of squares and cross products).  One date emits one row
     per block pair, not one per ticker pair, and a block pair's group holds at most one row
     per trading day.  Constant series and pairs with fewer than two common dates give NULL.
     """
     tickers = returns.select("ticker").distinct()
-    # Numbering runs over the distinct tickers, one row each.
-    idx = tickers.select(
-        "ticker", (F.row_number().over(Window.orderBy("ticker")) - 1).cast("long").alias("i")
-    )
-    means = returns.groupBy("ticker").agg(F.avg("daily_return").alias("_mu"))
-    shifted = (
-        returns.join(small_side(means), "ticker")
-        .join(small_side(idx), "ticker")
-        .select(
-            "date",
-            (F.col("i") / block).cast("long").alias("blk"),
-            (F.col("i") % block).cast("int").alias("pos"),
-            (F.col("daily_return") - F.col("_mu")).alias("x"),
-        )
+    idx = number_tickers(tickers).select("ticker", F.col("offset").alias("i"))
+    placed = returns.join(idx, "ticker").select(
+        "date",
+        (F.col("i") / block).cast("long").alias("blk"),
+        (F.col("i") % block).cast("int").alias("pos"),
+        F.col("daily_return").alias("x"),
     )
-    vectors = shifted.groupBy("date", "blk").agg(
+    vectors = placed.groupBy("date", "blk").agg(
         F.map_from_entries(F.collect_list(F.struct("pos", "x"))).alias("_m")
     ).select(
         "date",
@@ -306,10 +317,9 @@ def returns_correlation(returns: DataFrame, block: int = CORRELATION_BLOCK) -> D
     names_a = idx.select(F.col("i").alias("ia"), F.col("ticker").alias("ticker_a"))
     names_b = idx.select(F.col("i").alias("ib"), F.col("ticker").alias("ticker_b"))
     return (
-        corr.join(small_side(names_a), "ia")
-        .join(small_side(names_b), "ib")
+        corr.join(names_a, "ia")
+        .join(names_b, "ib")
         .select("ticker_a", "ticker_b", "common_dates", "correlation")
-        .orderBy("ticker_a", "ticker_b")
     )
 
 
@@ -341,7 +351,7 @@ def monthly_returns_box(monthly: DataFrame, whisker: float = WHISKER_IQR) -> Dat
         (F.col("q3") + whisker * (F.col("q3") - F.col("q1"))).alias("_hi"),
     )
     whiskers = (
-        monthly.join(small_side(fence), "ticker", "inner")
+        monthly.join(fence, "ticker", "inner")
         .groupBy("ticker")
         .agg(
             F.min(F.when(v >= F.col("_lo"), v)).alias("whisker_low"),

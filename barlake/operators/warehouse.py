@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from barlake import schemas
 from barlake.functions.parsing import normalize_ticker
-from barlake.session import broadcast_if_small, small_side
+from barlake.operators.numbering import number_tickers, running_offsets
 
 UNKNOWN_SECTOR = "Unknown"
 
@@ -27,17 +27,15 @@ class LoadError(RuntimeError):
 def stocks_dimension(bars: DataFrame, meta: DataFrame) -> DataFrame:
     """One row per clean ticker: ``stock_id`` (rank by ticker), company name and sector.
 
-    The ranking window sees the distinct tickers only, one row each.
+    Companies are looked up per ticker, so each ticker has one row.
     """
     sectors = meta.select(
         normalize_ticker(F.col("ticker")).alias("ticker"), F.col("sector").alias("_sector")
     ).dropDuplicates(["ticker"])
     tickers = bars.select("ticker", "company_name").distinct()
-    ranked = tickers.withColumn(
-        "stock_id", F.row_number().over(Window.orderBy("ticker")).cast("long")
-    )
+    ranked = number_tickers(tickers).withColumn("stock_id", F.col("offset") + 1)
     return (
-        ranked.join(broadcast_if_small(sectors), "ticker", "left")
+        ranked.join(sectors, "ticker", "left")
         .select(
             "stock_id",
             "ticker",
@@ -55,7 +53,7 @@ def daily_prices_fact(bars_with_source: DataFrame, stocks: DataFrame, with_price
     """
     ids = stocks.select("ticker", "stock_id")
     if not with_price_id:
-        return bars_with_source.join(small_side(ids), "ticker", "left").select(
+        return bars_with_source.join(ids, "ticker", "left").select(
             F.lit(None).cast("long").alias("price_id"),
             "stock_id",
             F.col("date").alias("trade_date"),
@@ -68,16 +66,13 @@ def daily_prices_fact(bars_with_source: DataFrame, stocks: DataFrame, with_price
         )
     group = ["source_file", "ticker"]
     sizes = bars_with_source.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        *group,
-        (
-            F.sum("_n").over(Window.orderBy(*group).rowsBetween(Window.unboundedPreceding, -1))
-        ).alias("_offset"),
-    ).fillna(0, subset=["_offset"])
+    offsets = running_offsets(sizes, F.col("source_file"), group, F.col("_n")).select(
+        *group, F.col("offset").alias("_offset")
+    )
     within = F.row_number().over(Window.partitionBy(*group).orderBy("date"))
     return (
-        bars_with_source.join(small_side(offsets), group, "inner")
-        .join(small_side(ids), "ticker", "left")
+        bars_with_source.join(offsets, group, "inner")
+        .join(ids, "ticker", "left")
         .select(
             (F.col("_offset") + within).cast("long").alias("price_id"),
             "stock_id",

@@ -12,8 +12,8 @@ import hashlib
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from barlake import schemas
 from barlake.operators import cleaning, series, warehouse
 from barlake.session import fresh_work_dir
 from barlake.sources import sinks, tables
@@ -40,17 +40,13 @@ class BarTables:
     def meta(self) -> DataFrame:
         return self.table("ticker_meta")
 
+    @cached_property
+    def raw_files(self) -> list[tuple]:
+        return tables.table_files(self.spark, f"{self.tables_dir.rstrip('/')}/raw_bars.parquet")
+
     def raw_snapshot(self) -> str:
         """Fingerprint of the raw input files (names, sizes, modification times)."""
-        files = self.raw.select(
-            F.col("_metadata.file_path").alias("p"),
-            F.col("_metadata.file_size").alias("s"),
-            F.col("_metadata.file_modification_time").alias("m"),
-        ).distinct()
-        sig = files.agg(
-            F.sha2(F.array_join(F.array_sort(F.collect_list(F.concat_ws("|", "p", "s", "m"))), ","), 256)
-        ).first()[0]
-        return hashlib.sha256(f"{self.tables_dir}|{sig}".encode()).hexdigest()
+        return hashlib.sha256(repr(self.raw_files).encode()).hexdigest()
 
     @cached_property
     def tagged(self) -> DataFrame:
@@ -63,6 +59,8 @@ class BarTables:
         key = (self.spark.sparkContext.applicationId, self.raw_snapshot())
         path = _TAGGED.get(key)
         if path is None:
+            required = schemas.RAW_COLUMNS + ["source_file", "seq"]
+            tables.require_file_columns(self.spark, [f[0] for f in self.raw_files], required)
             path = f"{fresh_work_dir(self.spark, 'tagged')}/tagged_lines"
             sinks.write_parquet(cleaning.tag_lines(self.raw), path)
             _TAGGED[key] = path

@@ -3,14 +3,15 @@
 Each job reads the landing tables of ``tables_dir`` and returns its table lazily.  Jobs
 whose purpose is to write (the stages and the entry points) write under a fresh folder of
 the cluster's shared checkpoint folder and return what they wrote.  Fitted models are kept
-per Spark application and table folder, so the jobs that need the same fit (scores, metrics,
+per Spark application and state of the raw files, so the jobs that need the same fit (scores, metrics,
 importances, the comparison) fit once.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from barlake.operators import (
     cleaning,
@@ -18,7 +19,6 @@ from barlake.operators import (
     features,
     modeling,
     reports,
-    series,
     stats,
     warehouse,
 )
@@ -28,7 +28,7 @@ from barlake.session import fresh_work_dir
 from barlake.operators import reconcile, selection
 from barlake.sources import landed_csv, sinks, vendor
 
-_FITS: dict[tuple, modeling.FittedModels] = {}
+_FITS: dict[tuple, dict[str, modeling.FittedModels]] = {}
 
 
 def _t(spark: SparkSession, tables_dir: str) -> BarTables:
@@ -128,7 +128,7 @@ def sql_report_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _eda(name: str):
     def job(spark: SparkSession, tables_dir: str) -> DataFrame:
         t = _t(spark, tables_dir)
-        return stages.eda_tables(t.clean, t.meta)[name]
+        return stages.eda_tables(t.clean, t.meta)[name]()
 
     job.__name__ = name
     return job
@@ -210,31 +210,30 @@ def naive_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evaluation.naive_baseline(_split(_t(spark, tables_dir)))
 
 
-def fitted_models(spark: SparkSession, tables_dir: str, settings: modeling.ModelSettings | None = None):
-    """Models fitted on the folder's training rows, once per application and folder.
+def _fitted(t: BarTables, names: list[str] = modeling.MODEL_NAMES, split: DataFrame | None = None):
+    """The named models, each fitted once per application and snapshot of the raw files.
 
-    The training rows are a pure function of the folder's tables, so the stages that write
-    their own copy of the split reuse this fit instead of fitting again.
+    The training rows are a pure function of those files, so a run that wrote its own copy of
+    the split (``split``) and the jobs that plan it anew can share a fit.
     """
-    settings = settings or modeling.ModelSettings()
-    key = (spark.sparkContext.applicationId, tables_dir, repr(settings))
-    if key not in _FITS:
-        _FITS[key] = modeling.fit_models(_split(_t(spark, tables_dir)), settings)
-    return _FITS[key]
+    fits = _FITS.setdefault((t.spark.sparkContext.applicationId, t.raw_snapshot()), {})
+    new = [name for name in names if name not in fits]
+    if new:
+        rows = _split(t) if split is None else split
+        fits.update(dict.fromkeys(new, modeling.fit_models(rows, modeling.ModelSettings(models=new))))
+    pipelines = {name: fits[name].pipelines[name] for name in names}
+    return replace(fits[names[0]], pipelines=pipelines)
 
 
 def score_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
-    return modeling.score_split(fitted_models(spark, tables_dir), _split(t))
+    return modeling.score_split(_fitted(t), _split(t))
 
 
 def _one_model(name: str):
     def job(spark: SparkSession, tables_dir: str) -> DataFrame:
-        return (
-            score_models(spark, tables_dir)
-            .where(F.col("model") == name)
-            .select("ticker", "date", "label", "prediction", "score")
-        )
+        t = _t(spark, tables_dir)
+        return modeling.score_split(_fitted(t, [name]), _split(t)).drop("model")
 
     job.__name__ = name
     return job
@@ -246,7 +245,7 @@ random_forest = _one_model("random_forest")
 
 
 def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return modeling.feature_importance(fitted_models(spark, tables_dir))
+    return modeling.feature_importance(_fitted(_t(spark, tables_dir), ["random_forest"]))
 
 
 def feature_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -258,7 +257,7 @@ def direction_model_training(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     out = fresh_work_dir(spark, "models")
     featured = stages.feature_stage(t.clean, out)
-    return stages.model_stage(featured, out, fitted=fitted_models(spark, tables_dir))
+    return stages.model_stage(featured, out, fit=lambda split: _fitted(t, split=split))
 
 
 # ----------------------------------------------------------------------- entry points
@@ -278,13 +277,15 @@ def data_stage_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ml_stage_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The model half from the folder's clean bars; returns the model comparison."""
     out = fresh_work_dir(spark, "ml-run")
-    return stages.ml_stage_run(spark, _t(spark, tables_dir).clean, out, fitted=fitted_models(spark, tables_dir))
+    t = _t(spark, tables_dir)
+    return stages.ml_stage_run(spark, t.clean, out, fit=lambda split: _fitted(t, split=split))
 
 
 def full_batch_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every stage in order; returns the model comparison."""
     out = fresh_work_dir(spark, "full-run")
-    return stages.full_batch_run(spark, tables_dir, out, fitted=fitted_models(spark, tables_dir))
+    t = _t(spark, tables_dir)
+    return stages.full_batch_run(spark, tables_dir, out, fit=lambda split: _fitted(t, split=split))
 
 
 # ----------------------------------------------------------------------- vendor and requests

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,7 @@ from barlake.plans.bars import BarTables
 from barlake.sources import sinks
 
 DATA_STAGES = ["clean_validate_bars", "star_schema_load", "eda_report_export", "sql_report_export", "dataset_highlights"]
+Fit = Callable[[DataFrame], modeling.FittedModels]
 ML_STAGES = ["feature_build", "direction_model_training"]
 
 
@@ -96,36 +98,42 @@ def report_stage(stocks: DataFrame, daily_prices: DataFrame, out_dir: str) -> di
     return paths
 
 
-def eda_tables(clean: DataFrame, meta: DataFrame) -> dict[str, DataFrame]:
-    """Every exploratory table, keyed by name (lazy)."""
-    returns = series.daily_returns_pct(clean)
-    monthly = stats.monthly_returns(returns)
-    summary = stats.eda_summary_by_stock(clean)
+def eda_tables(clean: DataFrame, meta: DataFrame, returns: DataFrame | None = None) -> dict[str, Callable[[], DataFrame]]:
+    """Every exploratory table by name, planned only when called.
+
+    ``returns`` are the daily returns of ``clean`` where they are already written.
+    """
+    returns = series.daily_returns_pct(clean) if returns is None else returns
     return {
-        "eda_summary_by_stock": summary,
-        "descriptive_statistics": stats.descriptive_statistics(clean, returns),
-        "row_count_per_stock": stats.row_count_per_stock(clean),
-        "average_close_by_stock": stats.average_close_by_stock(clean),
-        "yearly_close_complete_years": stats.yearly_close_complete_years(clean),
-        "daily_returns_pct": returns,
-        "returns_histogram": stats.returns_histogram(returns),
-        "returns_kde": stats.returns_kde(returns),
-        "returns_mean_std": stats.returns_mean_std(returns),
-        "returns_correlation": stats.returns_correlation(returns),
-        "monthly_returns": monthly,
-        "monthly_returns_box": stats.monthly_returns_box(monthly),
-        "price_volume_series": series.price_volume_series(clean, meta),
-        "indexed_growth": series.indexed_growth(clean),
-        "rolling_30d_volume": series.rolling_mean_volume(clean, 30),
+        "eda_summary_by_stock": lambda: stats.eda_summary_by_stock(clean),
+        "descriptive_statistics": lambda: stats.descriptive_statistics(clean, returns),
+        "row_count_per_stock": lambda: stats.row_count_per_stock(clean),
+        "average_close_by_stock": lambda: stats.average_close_by_stock(clean),
+        "yearly_close_complete_years": lambda: stats.yearly_close_complete_years(clean),
+        "daily_returns_pct": lambda: returns,
+        "returns_histogram": lambda: stats.returns_histogram(returns),
+        "returns_kde": lambda: stats.returns_kde(returns),
+        "returns_mean_std": lambda: stats.returns_mean_std(returns),
+        "returns_correlation": lambda: stats.returns_correlation(returns),
+        "monthly_returns": lambda: stats.monthly_returns(returns),
+        "monthly_returns_box": lambda: stats.monthly_returns_box(stats.monthly_returns(returns)),
+        "price_volume_series": lambda: series.price_volume_series(clean, meta),
+        "indexed_growth": lambda: series.indexed_growth(clean),
+        "rolling_30d_volume": lambda: series.rolling_mean_volume(clean, 30),
     }
 
 
 def eda_stage(clean: DataFrame, meta: DataFrame, out_dir: str) -> dict[str, str]:
-    """Writes every exploratory table as Parquet under ``eda/``."""
-    tables = eda_tables(clean, meta)
+    """Writes every exploratory table as Parquet under ``eda/``; the returns first, for the others."""
+    returns = sinks.write_parquet(series.daily_returns_pct(clean), _p(out_dir, "eda/daily_returns_pct"))
+    tables = eda_tables(clean, meta, returns)
     paths = {name: _p(out_dir, f"eda/{name}") for name in tables}
     sinks.write_concurrently(
-        {name: (lambda df=df, path=paths[name]: sinks.write_parquet(df, path)) for name, df in tables.items()}
+        {
+            name: (lambda make=make, path=paths[name]: sinks.write_parquet(make(), path))
+            for name, make in tables.items()
+            if name != "daily_returns_pct"
+        }
     )
     return paths
 
@@ -163,16 +171,16 @@ def model_stage(
     featured: DataFrame,
     out_dir: str,
     settings: modeling.ModelSettings | None = None,
-    fitted: modeling.FittedModels | None = None,
+    fit: Fit | None = None,
 ) -> DataFrame:
     """Fit, score and evaluate every model; writes the metric files; returns the comparison.
 
-    ``fitted`` reuses models already fitted on the same training rows.
+    ``fit`` turns the split rows into fitted models; by default they are fitted with ``settings``.
     """
     split = sinks.write_parquet(
         evaluation.chronological_split(evaluation.model_rows(featured)), _p(out_dir, "model_rows")
     )
-    fitted = fitted or modeling.fit_models(split, settings)
+    fitted = fit(split) if fit else modeling.fit_models(split, settings)
     scored = sinks.write_parquet(modeling.score_split(fitted, split), _p(out_dir, "predictions"))
     baseline = evaluation.naive_baseline(split).select(
         F.lit("naive_baseline").alias("model"), "ticker", "date", "label", "prediction",
@@ -220,13 +228,13 @@ def data_stage_run(spark: SparkSession, tables_dir: str, out_dir: str) -> dict:
 
 def ml_stage_run(
     spark: SparkSession, clean: DataFrame, out_dir: str, settings: modeling.ModelSettings | None = None,
-    manifest: RunManifest | None = None, fitted: modeling.FittedModels | None = None,
+    manifest: RunManifest | None = None, fit: Fit | None = None,
 ) -> DataFrame:
     """Features from clean bars, then training, evaluation and metric files."""
     manifest = manifest or RunManifest(out_dir)
     featured = feature_stage(clean, out_dir)
     manifest.done(spark, "feature_build")
-    comparison = model_stage(featured, out_dir, settings, fitted)
+    comparison = model_stage(featured, out_dir, settings, fit)
     manifest.done(spark, "direction_model_training")
     manifest.write(spark, "finished")
     return comparison
@@ -234,8 +242,8 @@ def ml_stage_run(
 
 def full_batch_run(
     spark: SparkSession, tables_dir: str, out_dir: str, settings: modeling.ModelSettings | None = None,
-    fitted: modeling.FittedModels | None = None,
+    fit: Fit | None = None,
 ) -> DataFrame:
     """Every stage in order, from landed raw bars to the model comparison."""
     data = data_stage_run(spark, tables_dir, out_dir)
-    return ml_stage_run(spark, data["clean"], out_dir, settings, data["manifest"], fitted)
+    return ml_stage_run(spark, data["clean"], out_dir, settings, data["manifest"], fit)

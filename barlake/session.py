@@ -1,11 +1,12 @@
-"""Session-level helpers: the shared work folder and size-checked broadcasts."""
+"""Session-level helpers: the shared checkpoint folder and work folders in it."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
@@ -27,25 +28,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the shared checkpoint folder for one run's outputs."""
     return f"{checkpoint_root(spark).rstrip('/')}/barlake/{purpose}-{uuid.uuid4().hex}"
-
-
-def broadcast_if_small(small: DataFrame) -> DataFrame:
-    """A landing lookup table (tickers, files, requests) on the small side of a join.
-
-    No hint: Spark's planner broadcasts it only when its size estimate, taken from the
-    Parquet file sizes, is under ``spark.sql.autoBroadcastJoinThreshold``, and adaptive
-    execution checks the measured size again at run time; a larger table joins by shuffle.
-    Lookup tables grow with the ticker universe, not with the bars.
-    """
-    return small
-
-
-def small_side(df: DataFrame) -> DataFrame:
-    """A derived per-ticker or per-group table that is usually small.
-
-    No hint and no eager count (which would run the whole upstream plan once more): with
-    adaptive execution the join sees the side's measured size once its stage has run, and
-    broadcasts it only below ``spark.sql.adaptive.autoBroadcastJoinThreshold``; otherwise
-    it stays a shuffle join.
-    """
-    return df

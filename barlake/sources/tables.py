@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from barlake import schemas
@@ -23,6 +25,27 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(path)
 
 
+def table_files(spark: SparkSession, path: str) -> list[tuple]:
+    """Path, length and modification time of each file under ``path``, in path order.
+
+    Only the file listing is read, which Spark holds on its driver for every scan anyway.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return sorted(tuple(r) for r in files.select("path", "length", "modificationTime").collect())
+
+
+def require_file_columns(spark: SparkSession, files: list[str], required: list[str]) -> None:
+    """Raise ``ValueError`` naming the first Parquet file that lacks a required column.
+
+    A declared schema reads an absent column as NULLs, so each file's own footer is asked.
+    """
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        for file, columns in zip(files, pool.map(lambda f: spark.read.parquet(f).columns, files)):
+            missing = [c for c in required if c not in {x.lower() for x in columns}]
+            if missing:
+                raise ValueError(f"{file}: missing required columns {missing}")
+
+
 def raw_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "raw_bars")
 
