@@ -33,6 +33,9 @@ BLOCK = 512
 #: Rows of small tables that are broadcast; beyond it they are joined by shuffle.
 BROADCAST_ROWS = 2_000_000
 
+#: Words whose hashes a Python worker remembers; workers keep them after their task.
+REMEMBERED_WORDS = 1 << 16
+
 _WORD = re.compile(r"\w+")
 _word_hashes: dict[str, int] = {}
 
@@ -53,7 +56,7 @@ def shingles(text: str) -> np.ndarray:
     words = _WORD.findall(text.lower())
     if not words:
         return np.empty(0, np.uint64)
-    if len(_word_hashes) > 500_000:
+    if len(_word_hashes) > REMEMBERED_WORDS:
         _word_hashes.clear()
     for word in words:
         if word not in _word_hashes:

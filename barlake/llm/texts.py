@@ -42,6 +42,7 @@ def map_texts(df: DataFrame, function: Callable[[Iterator[list[tuple]]], Iterato
         for rows in function(chunks(batches)):
             values = list(zip(*rows)) or [()] * len(target)
             yield pa.RecordBatch.from_arrays([pa.array(v, f.type) for v, f in zip(values, target)], schema=target)
+        pa.default_memory_pool().release_unused()  # the worker lives on beside later stages
 
     return df.mapInArrow(run, schema)
 
