@@ -117,13 +117,13 @@ def letter_parities(lines: list[str]) -> np.ndarray:
 
 
 def lines_of(documents: DataFrame, doc_col: str, text_col: str) -> DataFrame:
-    """Lines long enough to count: ``doc, no, hash, line``, in lower case with single spaces."""
-    lines = documents.select(F.col(doc_col).alias("doc"), F.posexplode(F.split(text_col, "\n")).alias("no", "line"))
+    """Lines long enough to count: ``doc, text_key, no, hash, line``, in lower case with single spaces."""
+    lines = documents.select(F.col(doc_col).alias("doc"), F.xxhash64(text_col).alias("text_key"), F.posexplode(F.split(text_col, "\n")).alias("no", "line"))
     return (
         lines.where(F.char_length("line") >= MIN_CHARS)
         .withColumn("line", F.lower(F.btrim(F.regexp_replace("line", r"\s+", " "))))
         .where(F.char_length("line") >= MIN_CHARS)
-        .select("doc", "no", F.xxhash64("line").alias("hash"), "line")
+        .select("doc", "text_key", "no", F.xxhash64("line").alias("hash"), "line")
     )
 
 
@@ -167,17 +167,18 @@ def near_lines(lines: DataFrame) -> DataFrame:
 
 
 def repeated_lines(documents: DataFrame, *, doc_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Numbers of the lines that each document loses: ``doc, gone``; only documents that lose any.
+    """Numbers of the lines that each document loses: ``doc, text_key, gone``; only documents that lose any.
 
     An occurrence goes when the same line, or one within ``EDITS`` edits, comes earlier: in a
-    smaller document id, or further up in the document.  Rows that share an id count as one document.
+    smaller document id, or further up in the document.  ``text_key`` tells documents apart that share
+    an id, or have none, but not a text; rows that share both count as one document.
     """
     spark = documents.sparkSession
     lines = lines_of(documents, doc_col, text_col)
     work = fresh_work_dir(spark, "lines")
-    lines.select("doc", "no", "hash").write.parquet(work)
+    lines.select("doc", "text_key", "no", "hash").write.parquet(work)
     places = spark.read.parquet(work)
-    first = places.groupBy("hash").agg(F.min(F.struct("doc", "no")).alias("first"))
+    first = places.groupBy("hash").agg(F.min(F.struct("doc", "text_key", "no")).alias("first"))
     near = near_lines(lines)
     earlier = (
         near.join(first.select(F.col("hash").alias("a"), F.col("first").alias("first_a")), "a")
@@ -187,8 +188,8 @@ def repeated_lines(documents: DataFrame, *, doc_col: str = "doc_id", text_col: s
     )
     return (
         places.join(first.join(earlier, "hash", "left"), "hash")
-        .where(F.col("near") | ~F.struct("doc", "no").eqNullSafe(F.col("first")))
-        .groupBy("doc").agg(F.array_sort(F.collect_set("no")).alias("gone"))
+        .where(F.col("near") | ~F.struct("doc", "text_key", "no").eqNullSafe(F.col("first")))
+        .groupBy("doc", "text_key").agg(F.array_sort(F.collect_set("no")).alias("gone"))
     )
 
 
@@ -206,8 +207,9 @@ def drop_repeated_lines(documents: DataFrame, *, doc_col: str = "doc_id", text_c
     """
     work = fresh_work_dir(documents.sparkSession, "repeated-lines")
     repeated_lines(documents, doc_col=doc_col, text_col=text_col).write.parquet(work)
-    gone = documents.sparkSession.read.parquet(work).withColumnRenamed("doc", "__doc")
-    joined = documents.drop("gone").join(_sized(gone), F.col(doc_col).eqNullSafe(F.col("__doc")), "left").drop("__doc")
+    gone = documents.sparkSession.read.parquet(work).withColumnsRenamed({"doc": "__doc", "text_key": "__text_key"})
+    same = F.col(doc_col).eqNullSafe(F.col("__doc")) & (F.xxhash64(text_col) == F.col("__text_key"))
+    joined = documents.drop("gone").join(_sized(gone), same, "left").drop("__doc", "__text_key")
     return joined.withColumn(text_col, kept_text(F.col(text_col), F.col("gone")))
 
 

@@ -72,3 +72,11 @@ def test_repeated_rows_and_empty_table(spark):
     documents = spark.createDataFrame([(1, line), (1, line), (2, f"{line}!\nshort"), (3, "x" * 100_000)], "doc_id long, text string")
     assert sorted(map(tuple, ld.drop_repeated_lines(documents).select("doc_id", "text").collect())) == [(1, line), (1, line), (2, "short"), (3, "x" * 100_000)]
     assert ld.drop_repeated_lines(documents.limit(0)).count() == 0
+
+
+def test_documents_without_an_id_or_with_a_shared_one_lose_only_their_own_lines(spark):
+    line = "all rights reserved by the people named above"
+    own = ["the first text goes on with words of its own here", "quite another story is told on this second line", "a third one speaks of rivers, hills and old mills"]
+    rows = [(None, f"{own[0]}\n{line}"), (None, f"{line}\n{own[1]}"), (7, f"{own[2]}\n{line}"), (7, f"{line}\nnothing in this last line was written before")]
+    kept = [r.text for r in ld.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
+    assert sorted(x for text in kept for x in text.split("\n")) == sorted([line, *own, "nothing in this last line was written before"])
