@@ -138,10 +138,10 @@ def contamination(
 ) -> DataFrame:
     """Per document row: its words, the words inside leaked windows and the items they come from.
 
-    Returns ``doc, n_words, n_hit, items`` (item ids as text, sorted), one row per input row.
+    Returns ``doc, text_key, n_words, n_hit, items`` (item ids as text, sorted), one row per input row.
     A null or empty text has no words and no hits; a null item id counts as one item written as
     an empty text.  Repeated rows each get their own result, and rows that share an id but not a
-    text are told apart.  Other columns are ignored.  An empty benchmark hits nothing.
+    text are told apart by ``text_key``.  Other columns are ignored.  An empty benchmark hits nothing.
     """
     spark = documents.sparkSession
     written = fresh_work_dir(spark, "document-words")
@@ -168,7 +168,7 @@ def contamination(
     return (
         docs.select("doc", "text_key", "n_words")
         .join(leaked, F.col("doc").eqNullSafe(F.col("hit_doc")) & (F.col("text_key") == F.col("hit_key")), "left")
-        .select("doc", "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
+        .select("doc", "text_key", "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
                 F.coalesce("items", F.array().cast("array<string>")).alias("items"))
     )
 

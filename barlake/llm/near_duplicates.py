@@ -186,12 +186,13 @@ def connected(edges: DataFrame) -> DataFrame:
 
 
 def near_duplicates(documents: DataFrame, *, doc_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Duplicate group of every document row: ``doc, text_key, class_id, copy_of, n_links``.
+    """Duplicate group of every document row: ``doc, text_key, group_key, class_id, copy_of, n_links``.
 
     ``copy_of`` is the smallest id with the same shingles, ``class_id`` the smallest id among all
     documents reached by links, and ``n_links`` the number of different texts that are near this one.
     Texts without words, null and empty ones included, are copies of each other.  Repeated rows repeat
-    their result; ``text_key`` tells rows apart that share an id but not a text.
+    their result; ``text_key`` tells rows apart that share an id but not a text, and ``group_key`` groups
+    whose smallest ids are the same or missing.
     """
 
     def sign(chunks: Iterator[list[tuple]]) -> Iterator[list[tuple]]:
@@ -210,7 +211,7 @@ def near_duplicates(documents: DataFrame, *, doc_col: str = "doc_id", text_col:
     first = signed.groupBy("class").agg(F.min("doc").alias("copy_of"))
     known = first.join(connected(links), "class", "left").join(counts, "class", "left").withColumn("component", F.coalesce("component", "class"))
     groups = known.groupBy("component").agg(F.min("copy_of").alias("class_id"))
-    known = known.join(groups, "component").select("class", "class_id", "copy_of", F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links"))
+    known = known.join(groups, "component").select("class", F.col("component").alias("group_key"), "class_id", "copy_of", F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links"))
     return signed.select("doc", "text_key", "class").join(known, "class").drop("class")
 
 

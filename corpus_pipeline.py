@@ -29,9 +29,21 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, that of the smallest id, of each group of near duplicates."""
-    groups = near_duplicates.near_duplicates(docs)
-    return _without(docs, groups.where(~F.col("doc").eqNullSafe(F.col("class_id"))))
+    """One document, that of the smallest id, of each group of near duplicates.
+
+    Documents without an id come last, and of rows that repeat an id and its text one stays.
+    """
+    work = fresh_work_dir(spark, "groups")
+    near_duplicates.near_duplicates(docs).groupBy("group_key", "doc", "text_key").agg(F.count(F.lit(1)).alias("n")).write.parquet(work)
+    rows = spark.read.parquet(work)
+    place = F.struct(F.col("doc").isNull(), "doc", "text_key")
+    first = rows.groupBy("group_key").agg(F.min(place).alias("first"))
+    kept = _without(docs, rows.join(first, "group_key").where(~place.eqNullSafe(F.col("first"))))
+    repeated = rows.where("n > 1")
+    if repeated.isEmpty():
+        return kept
+    once = _matching(kept, repeated, "left_semi").withColumn("text_key", F.xxhash64("text")).dropDuplicates(["doc_id", "text_key"])
+    return _without(kept, repeated).unionByName(once.drop("text_key"))
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,13 +59,18 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` but for those whose id is in ``rejected.doc``."""
-    work = fresh_work_dir(docs.sparkSession, "rejected")
-    rejected.select(F.col("doc").alias("doc_id")).where("doc_id IS NOT NULL").distinct().write.parquet(work)
-    ids = docs.sparkSession.read.parquet(work)
-    if ids.count() <= near_duplicates.BROADCAST_ROWS:
-        ids = F.broadcast(ids)
-    return docs.join(ids, "doc_id", "left_anti")
+    """``docs`` but for the rows whose id and text are in ``rejected.doc`` and ``rejected.text_key``."""
+    return _matching(docs, rejected, "left_anti")
+
+
+def _matching(docs: DataFrame, rows: DataFrame, how: str) -> DataFrame:
+    """Semi or anti join of ``docs`` with ``rows`` on id, null included, and text."""
+    work = fresh_work_dir(docs.sparkSession, "rows")
+    rows.select("doc", "text_key").distinct().write.parquet(work)
+    keys = docs.sparkSession.read.parquet(work)
+    if keys.count() <= near_duplicates.BROADCAST_ROWS:
+        keys = F.broadcast(keys)
+    return docs.join(keys, F.col("doc_id").eqNullSafe(F.col("doc")) & (F.xxhash64("text") == F.col("text_key")), how)
 
 
 STAGES = [

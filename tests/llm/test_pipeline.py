@@ -12,3 +12,20 @@ def test_stages_take_effect(spark, sf01):
         assert docs.select("doc_id").subtract(before.select("doc_id")).isEmpty()
     assert sizes[0] > sizes[1] == sizes[2] > sizes[3] > sizes[4] == sizes[5] > 0.5 * sizes[0]
     assert docs.where("n_tokens <> size(ids)").isEmpty()
+
+
+def test_rows_are_rejected_by_id_and_text(spark, tmp_path):
+    story = " ".join(f"word{i}" for i in range(100))
+    other = " ".join(f"term{i}" for i in range(100))
+    leak = " ".join(f"answer{i}" for i in range(12))
+    rows = [(1, story), (1, story), (1, "a clean text that shares its id with a story"), (2, story + " end"), (None, story + " fin"),
+            (None, other), (None, other), (None, other + " end"), (None, f"{leak} was written at the end of a long and quite different page"), (3, leak), (3, "a clean text that shares its id with a leak")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    found = [(r.doc_id, r.text) for r in kept.collect()]
+    assert [x for x in found if x[1].startswith("word")] == [(1, story)]
+    assert len([x for x in found if x[1].startswith("term")]) == 1
+    assert len(found) == 6
+    spark.createDataFrame([("q", leak)], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    clean = corpus_pipeline.keep_uncontaminated(spark, kept, str(tmp_path)).collect()
+    assert sorted(r.text for r in clean) == sorted(text for _, text in found if leak not in text)
