@@ -1,15 +1,22 @@
 """Line dedup: lines that repeat, exactly or nearly, across documents are kept only once.
 
-Near copies are found by a segment-partition join.  Of a line cut into ``EDITS + 1`` segments, at
-least one survives ``EDITS`` edits unharmed, so each line is indexed by its segments and probes for the
-segments that a line up to ``EDITS`` shorter could share with it, at the few places where they can lie.
-Pairs that share a segment and whose letters agree well enough are verified with a banded
-bit-parallel edit distance.  Of near lines the earliest in the corpus stays.
+Lines are near when they differ in at most ``EDITS`` letters, or in one word for every
+``WORDS_PER_EDIT`` words of the shorter one.  Of near lines the earliest in the corpus stays.
+
+Few letters: a segment-partition join.  Of a line cut into ``EDITS + 1`` segments, at least one survives
+``EDITS`` edits unharmed, so each line is indexed by its segments and probes for the segments that a line up
+to ``EDITS`` shorter could share with it, at the few places where they can lie.
+
+Whole words: the edits cut the shorter line into pieces, and one piece has ``SHARED_WORDS`` words at least.
+Both lines pick the same word run out of it, that of the lowest hash, so near lines share a run at nearly the
+same place.
+
+Pairs found either way are verified with a banded bit-parallel edit distance, over letters or words.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from os.path import commonprefix
 
 import numpy as np
@@ -21,17 +28,21 @@ from barlake.llm.texts import map_texts
 from barlake.session import fresh_work_dir
 
 EDITS = 2
+#: Words of a line for each word that may be changed, inserted or missing.
+WORDS_PER_EDIT = 16
+#: Words in a row that near lines share at least: half of the 15 unchanged words of a line of 16, rounded up.
+SHARED_WORDS = WORDS_PER_EDIT // 2
+RUN_WORDS = 4
 #: Shorter lines, such as headings and list items, are never removed.
 MIN_CHARS = 30
 #: Rows of small tables that are broadcast; beyond it they are joined by shuffle.
 BROADCAST_ROWS = 2_000_000
-_WORD_BITS = 64
 
 
-def edit_distance(a: str, b: str, most: int) -> int:
-    """Edit distance of two lines if at most ``most``, else ``most + 1``.
+def edit_distance(a: str | list[str], b: str | list[str], most: int) -> int:
+    """Edit distance of two lines, or of two lists of at least ``most`` words, if at most ``most``, else ``most + 1``.
 
-    One machine word holds the band of the distance table around its diagonal, a bit per row: where
+    One number, a machine word unless ``most`` is large, holds the band of the distance table around its diagonal, a bit per row: where
     the distance rises (``up``) or falls (``down``) from a row to the next.  Each letter of ``b``
     moves the band one column on by a few operations on whole words.
     """
@@ -47,18 +58,19 @@ def edit_distance(a: str, b: str, most: int) -> int:
     a, b = a[start:], b[start:]
     end = min(len(commonprefix([a[::-1], b[::-1]])), spare - start)
     a, b = a[:len(a) - end], b[:len(b) - end]
+    bits = max(64, 2 * most + 2)
     places: dict[str, int] = {}
     for i, c in enumerate(a):
-        places[c] = places.get(c, 0) | 1 << i + _WORD_BITS
-    word = (1 << _WORD_BITS) - 1
-    up, down, distance = word << _WORD_BITS - most - 1 & word, 0, most
-    last_row = 1 << _WORD_BITS - 2
+        places[c] = places.get(c, 0) | 1 << i + bits
+    word = (1 << bits) - 1
+    up, down, distance = word << bits - most - 1 & word, 0, most
+    last_row = 1 << bits - 2
     for j, c in enumerate(b):
         match = places.get(c, 0) >> j + most + 1 & word
         zero = (((match & up) + up) ^ up | match | down) & word
         rise, fall = (down | ~(zero | up)) & word, zero & up
         if j < len(a) - most:
-            distance += not zero >> _WORD_BITS - 1
+            distance += not zero >> bits - 1
             if distance > 2 * most + len(b) - len(a) + most:
                 return most + 1
         else:
@@ -127,12 +139,48 @@ def lines_of(documents: DataFrame, doc_col: str, text_col: str) -> DataFrame:
     )
 
 
+def word_runs(lines: list[str]) -> list[tuple[int, list[dict]]]:
+    """Per line its number of words and the word runs picked from it, with the first and last place of each.
+
+    Of every ``SHARED_WORDS`` words in a row, the run of the lowest hash is picked.  Lines too short for
+    an edit have none.
+    """
+    split = [line.split(" ") for line in lines]
+    sizes = np.array([len(words) for words in split])
+    long = np.flatnonzero(sizes >= WORDS_PER_EDIT)
+    out: list[tuple[int, list[dict]]] = [(int(n), []) for n in sizes]
+    if not len(long):
+        return out
+    hashes: dict[str, int] = {}
+    for i in long:
+        for word in split[i]:
+            if word not in hashes:
+                hashes[word] = xxhash.xxh3_64_intdigest(word.encode())
+    flat = np.fromiter((hashes[w] for i in long for w in split[i]), np.uint64, int(sizes[long].sum()))
+    runs = np.zeros(len(flat) - RUN_WORDS + 1, np.uint64)
+    for i in range(RUN_WORDS):
+        runs = (runs ^ flat[i:i + len(runs)]) * np.uint64(0x9E3779B97F4A7C15)
+        runs ^= runs >> np.uint64(29)
+    windows = np.lib.stride_tricks.sliding_window_view(runs, SHARED_WORDS - RUN_WORDS + 1)
+    owner = np.repeat(long, sizes[long])
+    place = np.arange(len(flat)) - np.repeat(np.cumsum(sizes[long]) - sizes[long], sizes[long])
+    inside = np.flatnonzero(place[:len(windows)] <= sizes[owner[:len(windows)]] - SHARED_WORDS)
+    picked = np.unique(inside + windows[inside].argmin(1))
+    order = picked[np.lexsort((place[picked], runs[picked], owner[picked]))]
+    new = np.ones(len(order), bool)
+    new[1:] = (owner[order][1:] != owner[order][:-1]) | (runs[order][1:] != runs[order][:-1])
+    first, last = order[new], order[np.append(new[1:], True)]
+    for line, run, low, high in zip(owner[first].tolist(), runs[first].view(np.int64).tolist(), place[first].tolist(), place[last].tolist()):
+        out[line][1].append({"run": run, "low": low, "high": high})
+    return out
+
+
 def _sized(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
 
 
 def near_lines(lines: DataFrame) -> DataFrame:
-    """Pairs of different lines within ``EDITS`` edits, as hashes ``a, b``."""
+    """Pairs of different lines within ``EDITS`` letters, as hashes ``a, b``."""
 
     def sign(chunks: Iterator[list[tuple]]) -> Iterator[list[tuple]]:
         for rows in chunks:
@@ -151,6 +199,11 @@ def near_lines(lines: DataFrame) -> DataFrame:
      .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().write.parquet(work))
     pairs = spark.read.parquet(work)
 
+    return _verified(pairs, lines, lambda x, y: edit_distance(x, y, EDITS) <= EDITS)
+
+
+def _verified(pairs: DataFrame, lines: DataFrame, near: Callable[[str, str], bool]) -> DataFrame:
+    """The pairs ``a, b`` of line hashes whose lines are ``near``."""
     wanted = pairs.select(F.col("a").alias("hash")).union(pairs.select("b")).distinct()
     text_of = lines.select("hash", "line").join(_sized(wanted), "hash").groupBy("hash").agg(F.first("line").alias("line"))
     texts = (
@@ -161,15 +214,63 @@ def near_lines(lines: DataFrame) -> DataFrame:
 
     def verify(chunks: Iterator[list[tuple]]) -> Iterator[list[tuple]]:
         for rows in chunks:
-            yield [(a, b) for a, x, b, y in rows if edit_distance(x, y, EDITS) <= EDITS]
+            yield [(a, b) for a, x, b, y in rows if near(x, y)]
 
     return map_texts(texts, verify, "a long, b long")
 
 
+def few_words_differ(a: str, b: str) -> bool:
+    """Whether two lines differ in at most one word for every ``WORDS_PER_EDIT`` of the shorter one."""
+    x, y = a.split(" "), b.split(" ")
+    most = min(len(x), len(y)) // WORDS_PER_EDIT
+    return edit_distance(x, y, most) <= most
+
+
+def reworded_lines(lines: DataFrame, first: DataFrame) -> DataFrame:
+    """Lines that differ in few words from an earlier one, as ``hash``; ``first`` has the first place of each.
+
+    Lines that share a run are compared with the earliest of them, which settles most of a large group of
+    near copies, and only those still open with all earlier ones.
+    """
+
+    def pick(chunks: Iterator[list[tuple]]) -> Iterator[list[tuple]]:
+        for rows in chunks:
+            rows = list(dict(rows).items())
+            yield [(h, n, runs) for (h, _), (n, runs) in zip(rows, word_runs([line for _, line in rows])) if runs]
+
+    def written(df: DataFrame, purpose: str) -> DataFrame:
+        work = fresh_work_dir(spark, purpose)
+        df.write.parquet(work)
+        return spark.read.parquet(work)
+
+    spark = lines.sparkSession
+    picked = written(map_texts(lines.select("hash", "line"), pick, "hash long, words int, runs array<struct<run:long,low:int,high:int>>"), "word-runs")
+    runs = picked.select("hash", "words", F.inline("runs"))
+    shared = runs.groupBy("run").agg(F.min("hash").alias("x"), F.max("hash").alias("y")).where("x <> y").select("run")
+    shared = written(shared, "shared-runs")
+    placed = written(runs.join(_sized(shared), "run").distinct().join(first, "hash"), "placed-runs")
+
+    later, earlier = (placed.select("run", *(F.col(c).alias(f"{c}_{side}") for c in ("hash", "words", "low", "high", "first"))) for side in "ba")
+    most = F.floor(F.least("words_a", "words_b") / WORDS_PER_EDIT)
+    fits = (
+        (F.col("first_a") < F.col("first_b")) & (F.abs(F.col("words_a") - F.col("words_b")) <= most)
+        & (F.col("low_a") - most <= F.col("high_b")) & (F.col("low_b") - most <= F.col("high_a"))
+    )
+
+    def near(later: DataFrame, earlier: DataFrame) -> DataFrame:
+        pairs = later.join(earlier, (later.run == earlier.run) & fits).select(F.col("hash_a").alias("a"), F.col("hash_b").alias("b")).distinct()
+        return written(_verified(written(pairs, "reworded-pairs"), lines, few_words_differ).select(F.col("b").alias("hash")).distinct(), "reworded-lines")
+
+    heads = earlier.groupBy("run").agg(F.min(F.struct("first_a", "hash_a", "words_a", "low_a", "high_a")).alias("head")).select("run", "head.*")
+    settled = near(later, heads)
+    open_lines = later.join(_sized(settled), later.hash_b == settled.hash, "left_anti")
+    return settled.union(near(open_lines, earlier))
+
+
 def repeated_lines(documents: DataFrame, *, doc_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Numbers of the lines that each document loses: ``doc, text_key, gone``; only documents that lose any.
 
-    An occurrence goes when the same line, or one within ``EDITS`` edits, comes earlier: in a
+    An occurrence goes when the same line, or one near it, comes earlier: in a
     smaller document id, or further up in the document.  ``text_key`` tells documents apart that share
     an id, or have none, but not a text; rows that share both count as one document.
     """
@@ -184,7 +285,7 @@ def repeated_lines(documents: DataFrame, *, doc_col: str = "doc_id", text_col: s
         near.join(first.select(F.col("hash").alias("a"), F.col("first").alias("first_a")), "a")
         .join(first.select(F.col("hash").alias("b"), F.col("first").alias("first_b")), "b")
         .select(F.when(F.col("first_a") < F.col("first_b"), F.col("b")).otherwise(F.col("a")).alias("hash"))
-        .distinct().withColumn("near", F.lit(True))
+        .union(reworded_lines(lines, first)).distinct().withColumn("near", F.lit(True))
     )
     return (
         places.join(first.join(earlier, "hash", "left"), "hash")

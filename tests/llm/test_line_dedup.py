@@ -29,6 +29,47 @@ def test_edit_distance():
         assert ld.edit_distance(a, b, most) == min(plain_distance(a, b), most + 1), (a, b, most)
 
 
+def test_edit_distance_of_many_edits_and_of_words():
+    rng = random.Random(8)
+    for _ in range(60):
+        a = [rng.choice(["some", "words", "of", "a", "line"]) for _ in range(rng.randint(60, 250))]
+        b = edited(rng, "".join(x[0] for x in a), rng.randint(20, 60), "swoal")
+        most = rng.randint(30, 50)
+        expected = min(plain_distance("".join(x[0] for x in a), b), most + 1)
+        assert ld.edit_distance("".join(x[0] for x in a), b, most) == expected
+        assert ld.edit_distance([x[0] for x in a], list(b), most) == expected
+
+
+def reworded(rng, words, edits):
+    words = list(words)
+    for _ in range(edits):
+        at = rng.randrange(len(words))
+        words[at:at + 1] = rng.choice([[], [f"new{rng.random()}"], [words[at], f"new{rng.random()}"]])
+    return words
+
+
+def test_reworded_lines_share_a_run_at_nearly_the_same_place():
+    rng = random.Random(10)
+    for _ in range(2000):
+        a = [f"w{rng.randrange(rng.choice([3, 500]))}" for _ in range(rng.randint(17, 120))]
+        b = reworded(rng, a, rng.randint(0, len(a) // ld.WORDS_PER_EDIT))
+        most = min(len(a), len(b)) // ld.WORDS_PER_EDIT
+        if not ld.few_words_differ(" ".join(a), " ".join(b)) or not most:
+            continue
+        (_, x), (_, y) = ld.word_runs([" ".join(a), " ".join(b)])
+        assert any(r["run"] == s["run"] and r["low"] - most <= s["high"] and s["low"] - most <= r["high"] for r in x for s in y)
+
+
+def test_long_lines_with_one_to_three_other_words_go(spark):
+    rng = random.Random(11)
+    lines = [[f"w{rng.randrange(3000)}" for _ in range(100)] for _ in range(6)]
+    rows = [(i, " ".join(words)) for i, words in enumerate(lines)]
+    rows += [(10 * edits + i, " ".join(reworded(rng, words, edits))) for edits in (1, 2, 3) for i, words in enumerate(lines)]
+    rows += [(100 + i, " ".join(words[:50] + [f"v{rng.randrange(3000)}" for _ in range(50)])) for i, words in enumerate(lines)]
+    got = ld.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).where("text <> ''").collect()
+    assert sorted(r.doc_id for r in got) == [*range(6), *range(100, 106)]
+
+
 def test_near_lines_share_a_key_and_letters():
     rng = random.Random(7)
     for _ in range(5000):
