@@ -33,8 +33,10 @@ WORDS_PER_EDIT = 16
 #: Words in a row that near lines share at least: half of the 15 unchanged words of a line of 16, rounded up.
 SHARED_WORDS = WORDS_PER_EDIT // 2
 RUN_WORDS = 4
-#: Shorter lines, such as headings and list items, are never removed.
+#: Shorter lines have no near copies, and only repeats found in ``SHORT_DOCUMENTS`` documents are removed:
+#: headings and list items may be alike by chance.
 MIN_CHARS = 30
+SHORT_DOCUMENTS = 5
 #: Rows of small tables that are broadcast; beyond it they are joined by shuffle.
 BROADCAST_ROWS = 2_000_000
 
@@ -129,13 +131,16 @@ def letter_parities(lines: list[str]) -> np.ndarray:
 
 
 def lines_of(documents: DataFrame, doc_col: str, text_col: str) -> DataFrame:
-    """Lines long enough to count: ``doc, text_key, no, hash, line``, in lower case with single spaces."""
+    """Lines that may go: ``doc, text_key, no, hash, line, short``, in lower case with single spaces.
+
+    Short lines without a letter, such as brackets, rules and numbers, are structure and not among them.
+    """
     lines = documents.select(F.col(doc_col).alias("doc"), F.xxhash64(text_col).alias("text_key"), F.posexplode(F.split(text_col, "\n")).alias("no", "line"))
     return (
-        lines.where(F.char_length("line") >= MIN_CHARS)
-        .withColumn("line", F.lower(F.btrim(F.regexp_replace("line", r"\s+", " "))))
-        .where(F.char_length("line") >= MIN_CHARS)
-        .select("doc", "text_key", "no", F.xxhash64("line").alias("hash"), "line")
+        lines.withColumn("line", F.lower(F.btrim(F.regexp_replace("line", r"\s+", " "))))
+        .withColumn("short", F.char_length("line") < MIN_CHARS)
+        .where(~F.col("short") | F.col("line").rlike(r"\p{L}"))
+        .select("doc", "text_key", "no", F.xxhash64("line").alias("hash"), "line", "short")
     )
 
 
@@ -270,15 +275,20 @@ def reworded_lines(lines: DataFrame, first: DataFrame) -> DataFrame:
 def repeated_lines(documents: DataFrame, *, doc_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Numbers of the lines that each document loses: ``doc, text_key, gone``; only documents that lose any.
 
-    An occurrence goes when the same line, or one near it, comes earlier: in a
+    An occurrence goes when the same line, or one near it if it is long enough, comes earlier: in a
     smaller document id, or further up in the document.  ``text_key`` tells documents apart that share
     an id, or have none, but not a text; rows that share both count as one document.
     """
     spark = documents.sparkSession
     lines = lines_of(documents, doc_col, text_col)
     work = fresh_work_dir(spark, "lines")
-    lines.select("doc", "text_key", "no", "hash").write.parquet(work)
+    lines.select("doc", "text_key", "no", "hash", "short").write.parquet(work)
     places = spark.read.parquet(work)
+    common = (
+        places.where("short").select("hash", "doc", "text_key").distinct()
+        .groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= SHORT_DOCUMENTS).select("hash", F.lit(True).alias("common"))
+    )
+    lines = lines.where(~F.col("short"))
     first = places.groupBy("hash").agg(F.min(F.struct("doc", "text_key", "no")).alias("first"))
     near = near_lines(lines)
     earlier = (
@@ -288,7 +298,8 @@ def repeated_lines(documents: DataFrame, *, doc_col: str = "doc_id", text_col: s
         .union(reworded_lines(lines, first)).distinct().withColumn("near", F.lit(True))
     )
     return (
-        places.join(first.join(earlier, "hash", "left"), "hash")
+        places.join(first.join(earlier, "hash", "left").join(common, "hash", "left"), "hash")
+        .where(~F.col("short") | F.col("common"))
         .where(F.col("near") | ~F.struct("doc", "text_key", "no").eqNullSafe(F.col("first")))
         .groupBy("doc", "text_key").agg(F.array_sort(F.collect_set("no")).alias("gone"))
     )

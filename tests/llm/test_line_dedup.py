@@ -82,14 +82,17 @@ def test_near_lines_share_a_key_and_letters():
 
 
 def brute_force(rows):
-    lines = {}
+    lines, short = {}, {}
     for doc, text in rows:
         for no, line in enumerate((text or "").split("\n")):
             line = " ".join(line.split()).lower()
             if len(line) >= ld.MIN_CHARS:
                 lines[(doc is not None, doc or 0, no)] = line
+            elif any(map(str.isalpha, line)):
+                short.setdefault(line, []).append((doc is not None, doc or 0, no))
     order = sorted(lines)
     gone = {p for i, p in enumerate(order) if any(plain_distance(lines[p], lines[q]) <= ld.EDITS for q in order[:i])}
+    gone |= {p for at in short.values() if len({p[:2] for p in at}) >= ld.SHORT_DOCUMENTS for p in sorted(at)[1:]}
     return {(d, t, tuple(sorted(p[2] for p in gone if p[:2] == (d is not None, d or 0)))) for d, t in rows}
 
 
@@ -121,3 +124,9 @@ def test_documents_without_an_id_or_with_a_shared_one_lose_only_their_own_lines(
     rows = [(None, f"{own[0]}\n{line}"), (None, f"{line}\n{own[1]}"), (7, f"{own[2]}\n{line}"), (7, f"{line}\nnothing in this last line was written before")]
     kept = [r.text for r in ld.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
     assert sorted(x for text in kept for x in text.split("\n")) == sorted([line, *own, "nothing in this last line was written before"])
+
+
+def test_short_lines_of_many_documents_go(spark):
+    rows = [(i, f"All rights  reserved.\n}}\n\n12\n{'Yes' if i < ld.SHORT_DOCUMENTS - 1 else 'No ' + str(i)}") for i in range(ld.SHORT_DOCUMENTS)]
+    got = {r.doc_id: r.gone for r in ld.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {0: None, **{i: [0] for i in range(1, ld.SHORT_DOCUMENTS)}}
