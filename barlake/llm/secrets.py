@@ -25,8 +25,22 @@ _HEX = re.compile(r"[0-9a-f]{32,}")
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 #: Strings that look random but are public by nature: UUIDs, subresource digests, data URLs, paths.
 _ALLOWED = re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|sha(256|384|512)-.*|[a-z]+(/[a-z0-9_-]+)+/?|[a-z]+([_-][a-z]+)+")
-#: Character classes, narrowest first: bits per character that a window must reach.
-_CLASSES = ((re.compile(r"[0-9]+"), 9.0), (re.compile(r"[0-9a-fA-F-]+"), 3.1), (re.compile(r"[A-Za-z0-9+/_=-]+"), 3.9))
+#: Character classes, narrowest first: bits per character that a window must reach.  Of random strings of
+#: the class's alphabet, 99 in 100 reach them in a single window.
+_CLASSES = (
+    (re.compile(r"[0-9]+"), 2.48),
+    (re.compile(r"[0-9a-fA-F-]+"), 2.9),
+    (re.compile(r"[a-z]+|[A-Z]+"), 3.2),
+    (re.compile(r"[a-z0-9]+|[A-Z0-9]+"), 3.34),
+    (re.compile(r"[A-Za-z]+"), 3.58),
+    (re.compile(r"[A-Za-z0-9+/_=-]+"), 3.64),
+)
+#: Letter pairs that are frequent in English, German, French and Spanish words; one in six random pairs is.
+_WORD_PAIRS = frozenset(
+    "th he in er an re on at en nd ti es or te of ed is it al ar st to nt ng se ha as ou io le ve co me de hi ri ro ic ne ea ra "
+    "ce li ch ll be ma si om ur ei ie un ge sc da ht au ss us el ns la qu ue em ai et ad ig lo ca do no os ta tr il ir ut di su "
+    "so sp pr ac am ee ec ol rs ts ly ot ul ab id ag ct na po pe we wa wi ke rt ni mi".split()
+)
 WINDOW_CHARS = 20
 
 
@@ -61,12 +75,18 @@ def highest_entropy(text: str, window: int = WINDOW_CHARS) -> float:
     return log2(size) - lowest / size if size else 0.0
 
 
+def reads_like_words(text: str) -> bool:
+    """Whether more than half of the neighbouring letters are pairs that words are made of."""
+    pairs = [a + b for a, b in zip(text.lower(), text[1:].lower()) if a.isalpha() and b.isalpha()]
+    return 2 * sum(p in _WORD_PAIRS for p in pairs) > len(pairs)
+
+
 def is_random(text: str) -> bool:
-    """Whether a candidate mixes letters and digits and passes its character class's entropy."""
-    if _ALLOWED.fullmatch(text) or text.isalpha() or text.isdigit():
+    """Whether a candidate passes its character class's entropy and is neither made of words nor a number with dashes."""
+    if _ALLOWED.fullmatch(text) or not text.isdigit() and not any(map(str.isalpha, text)):
         return False
-    limit = next(bits for chars, bits in _CLASSES if chars.fullmatch(text))
-    return any(map(str.isdigit, text)) and any(map(str.isalpha, text)) and highest_entropy(text) >= limit
+    at, limit = next((i, bits) for i, (chars, bits) in enumerate(_CLASSES) if chars.fullmatch(text))
+    return highest_entropy(text) >= limit and (at < 2 or not reads_like_words(text))
 
 
 def known_secrets(text: str) -> list[Span]:
