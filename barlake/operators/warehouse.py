@@ -10,12 +10,13 @@ violation aborts the load.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barlake import schemas
 from barlake.functions.parsing import normalize_ticker
 from barlake.operators.numbering import number_tickers, running_offsets
+from barlake.sources import published
 
 UNKNOWN_SECTOR = "Unknown"
 
@@ -141,30 +142,38 @@ def row_count_reconcile(source: DataFrame, loaded: DataFrame) -> DataFrame:
 
 
 def load_star_schema(
-    bars_with_source: DataFrame, meta: DataFrame, out_dir: str
+    bars_with_source: DataFrame, meta: DataFrame, warehouse_dir: str
 ) -> tuple[DataFrame, DataFrame]:
-    """Build, check, write and reconcile both tables under ``out_dir``; returns them re-read.
+    """Build, check, write and reconcile both tables, then publish them together in ``warehouse_dir``.
 
-    Nothing is written when a constraint fails.  Both tables are overwritten, so a rerun
-    replaces an earlier load.
+    The tables are written beside those of earlier loads and replace them in one commit, once every constraint
+    holds and the row counts agree.  A load that fails changes nothing for readers (:func:`read_star_schema`).
     """
     spark = bars_with_source.sparkSession
     stocks = stocks_dimension(bars_with_source, meta).persist()
     prices = daily_prices_fact(bars_with_source, stocks).persist()
     try:
         check_constraints(stocks, prices)
-        stocks_path = f"{out_dir.rstrip('/')}/stocks"
-        prices_path = f"{out_dir.rstrip('/')}/daily_prices"
-        stocks.write.mode("overwrite").parquet(stocks_path)
-        prices.write.mode("overwrite").parquet(prices_path)
+        new = published.new_folder(warehouse_dir)
+        parts = {"stocks": f"{new}/stocks", "daily_prices": f"{new}/daily_prices"}
+        stocks.write.parquet(parts["stocks"])
+        prices.write.parquet(parts["daily_prices"])
     finally:
         prices.unpersist()
         stocks.unpersist()
-    stocks_out = spark.read.schema(schemas.STOCKS).parquet(stocks_path)
-    prices_out = spark.read.schema(schemas.DAILY_PRICES).parquet(prices_path)
-    rec = row_count_reconcile(bars_with_source, prices_out).first()
+    loaded = published.read_parts(spark, [parts["daily_prices"]], schemas.DAILY_PRICES)
+    rec = row_count_reconcile(bars_with_source, loaded).first()
     if not rec["matched"]:
         raise LoadError(
             f"loaded {rec['loaded_rows']} daily_prices rows for {rec['source_rows']} clean bars"
         )
-    return stocks_out, prices_out
+    published.commit(spark, warehouse_dir, parts)
+    return read_star_schema(spark, warehouse_dir)
+
+
+def read_star_schema(spark: SparkSession, warehouse_dir: str) -> tuple[DataFrame, DataFrame]:
+    """``stocks`` and ``daily_prices`` of the last load that succeeded."""
+    return (
+        published.read_table(spark, warehouse_dir, "stocks", schemas.STOCKS),
+        published.read_table(spark, warehouse_dir, "daily_prices", schemas.DAILY_PRICES),
+    )

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barlake import schemas
 from barlake.operators import cleaning, series, warehouse
-from barlake.session import fresh_work_dir
-from barlake.sources import sinks, tables
+from barlake.session import fresh_work_dir, stable_dir
+from barlake.sources import published, sinks, tables
 
 # Written tagged-line tables, per application and snapshot of the raw input files.
 _TAGGED: dict[tuple[str, str], str] = {}
@@ -74,6 +74,22 @@ class BarTables:
     def clean(self) -> DataFrame:
         return cleaning.clean_bars(self.tagged, self.meta)
 
+    @cached_property
+    def written_clean(self) -> DataFrame:
+        """The clean bars as a written table, which the model half starts from.
+
+        They are published in a folder of their own per input folder and written anew only when the raw lines or
+        the tickers' names have changed.
+        """
+        root = stable_dir(self.spark, "clean-bars", self.tables_dir)
+        meta_files = tables.table_files(self.spark, f"{self.tables_dir.rstrip('/')}/ticker_meta.parquet")
+        part = f"clean_bars={hashlib.sha256(repr((self.raw_files, meta_files)).encode()).hexdigest()}"
+        if part not in published.current_parts(self.spark, root):
+            path = published.new_folder(root)
+            self.clean.write.parquet(path)
+            published.commit(self.spark, root, {part: path})
+        return published.read_table(self.spark, root, part, schemas.CLEAN_BARS)
+
     @cached_property
     def stocks(self) -> DataFrame:
         return warehouse.stocks_dimension(self.clean, self.meta)

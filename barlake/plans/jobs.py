@@ -17,6 +17,7 @@ from barlake.operators import (
     cleaning,
     evaluation,
     features,
+    forecast,
     modeling,
     reports,
     stats,
@@ -24,7 +25,7 @@ from barlake.operators import (
 )
 from barlake.plans import stages
 from barlake.plans.bars import BarTables
-from barlake.session import fresh_work_dir
+from barlake.session import fresh_work_dir, stable_dir
 from barlake.operators import reconcile, selection
 from barlake.sources import landed_csv, sinks, vendor
 
@@ -71,9 +72,12 @@ def stocks_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def star_schema_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Checked, written and reconciled star schema; returns ``daily_prices``."""
+    """Checked, reconciled and published star schema; returns ``daily_prices``.
+
+    Each call replaces the tables that the last one published for the folder.
+    """
     t = _t(spark, tables_dir)
-    _, prices = warehouse.load_star_schema(t.clean_with_source, t.meta, fresh_work_dir(spark, "warehouse"))
+    _, prices = warehouse.load_star_schema(t.clean_with_source, t.meta, stable_dir(spark, "warehouse", tables_dir))
     return prices
 
 
@@ -84,7 +88,7 @@ def load_constraint_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def row_count_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
-    _, prices = warehouse.load_star_schema(t.clean_with_source, t.meta, fresh_work_dir(spark, "warehouse"))
+    _, prices = warehouse.load_star_schema(t.clean_with_source, t.meta, stable_dir(spark, "warehouse", tables_dir))
     return warehouse.row_count_reconcile(t.clean, prices)
 
 
@@ -179,7 +183,7 @@ def _featured(t: BarTables) -> DataFrame:
 
 def feature_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Featured bars, written with their per-ticker summary."""
-    return stages.feature_stage(_t(spark, tables_dir).clean, fresh_work_dir(spark, "features"))
+    return stages.feature_stage(_t(spark, tables_dir).written_clean, fresh_work_dir(spark, "features"))
 
 
 def featured_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -256,16 +260,27 @@ def direction_model_training(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fits and evaluates every model from the clean bars; writes all metric files."""
     t = _t(spark, tables_dir)
     out = fresh_work_dir(spark, "models")
-    featured = stages.feature_stage(t.clean, out)
+    featured = stages.feature_stage(t.written_clean, out)
     return stages.model_stage(featured, out, fit=lambda split: _fitted(t, split=split))
 
 
+def walk_forward_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every model tested on four successive periods, trained on the past only."""
+    featured = features.engineer_features(_t(spark, tables_dir).written_clean)
+    return forecast.walk_forward(featured, fresh_work_dir(spark, "walk-forward"))
+
+
+def next_day_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each ticker's next direction, from its last bar."""
+    return forecast.next_day_forecast(_t(spark, tables_dir).written_clean, fresh_work_dir(spark, "forecast"))
+
+
 # ----------------------------------------------------------------------- entry points
 
 
 def data_stage_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The data half; returns the run's manifest row (run id, stages, output folder)."""
-    out = fresh_work_dir(spark, "data-run")
+    out = stable_dir(spark, "data-run", tables_dir)
     stages.data_stage_run(spark, tables_dir, out)
     m = stages.read_manifest(spark, out)
     return spark.createDataFrame(
@@ -275,15 +290,15 @@ def data_stage_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ml_stage_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The model half from the folder's clean bars; returns the model comparison."""
+    """The model half from the folder's written clean bars; returns the model comparison."""
     out = fresh_work_dir(spark, "ml-run")
     t = _t(spark, tables_dir)
-    return stages.ml_stage_run(spark, t.clean, out, fit=lambda split: _fitted(t, split=split))
+    return stages.ml_stage_run(spark, t.written_clean, out, fit=lambda split: _fitted(t, split=split))
 
 
 def full_batch_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every stage in order; returns the model comparison."""
-    out = fresh_work_dir(spark, "full-run")
+    out = stable_dir(spark, "full-run", tables_dir)
     t = _t(spark, tables_dir)
     return stages.full_batch_run(spark, tables_dir, out, fit=lambda split: _fitted(t, split=split))
 
@@ -306,6 +321,11 @@ def bar_range_select(spark: SparkSession, tables_dir: str) -> DataFrame:
     return selection.bar_range_select(t.clean, t.table("bar_requests"))
 
 
+def missing_bar_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Download requests for the trading days that tickers still lack."""
+    return selection.missing_bar_requests(_t(spark, tables_dir).clean)
+
+
 def vendor_landed_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per ticker, how far the vendor's pulls agree with the landed clean bars."""
     t = _t(spark, tables_dir)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -28,3 +29,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the shared checkpoint folder for one run's outputs."""
     return f"{checkpoint_root(spark).rstrip('/')}/barlake/{purpose}-{uuid.uuid4().hex}"
+
+
+def stable_dir(spark: SparkSession, purpose: str, tables_dir: str) -> str:
+    """The folder under the shared checkpoint folder where each run over ``tables_dir`` puts the same outputs."""
+    name = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{checkpoint_root(spark).rstrip('/')}/barlake/{purpose}-{name}"

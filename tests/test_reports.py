@@ -78,6 +78,24 @@ def test_load_aborts_before_writing_when_a_key_repeats(spark, tmp_path):
     assert not out.exists()
 
 
+def test_a_second_load_replaces_the_first_and_a_failed_one_nothing(spark, tmp_path):
+    bar = lambda day, close: (f"raw/{day}_raw.csv", day, dt.date(2020, 1, day), 1.0, 9.0, 1.0, close, 1.0, 5, "AAA", "A")
+    bars = lambda *rows: spark.createDataFrame(list(rows), "source_file string, seq long, " + ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.CLEAN_BARS.fields))
+    meta = spark.createDataFrame([], schemas.TICKER_META)
+    closes = lambda: sorted(r["close_price"] for r in warehouse.read_star_schema(spark, str(tmp_path))[1].collect())
+    with pytest.raises(FileNotFoundError):
+        closes()
+    warehouse.load_star_schema(bars(bar(1, 2.0), bar(2, 3.0)), meta, str(tmp_path))
+    assert closes() == [2.0, 3.0]
+    open_before = warehouse.read_star_schema(spark, str(tmp_path))[1]
+    warehouse.load_star_schema(bars(bar(1, 4.0)), meta, str(tmp_path))
+    assert closes() == [4.0]
+    assert open_before.count() == 2  # a reader that had opened the tables finishes on what it opened
+    with pytest.raises(warehouse.LoadError):
+        warehouse.load_star_schema(bars(bar(1, 5.0), bar(1, 6.0)), meta, str(tmp_path))
+    assert closes() == [4.0]
+
+
 def test_price_id_follows_file_then_ticker_then_date(spark, star):
     stocks, prices = star
     t = prices.join(stocks, "stock_id").select("price_id", "ticker", "trade_date").toPandas()

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from barlake import schemas
 from barlake.operators import cleaning, selection
-from barlake.sources import landed_csv, vendor
+from barlake.sources import landed_csv, published, vendor
 from barlake.streaming import clean_stream
-from conftest import assert_frames_match
+from conftest import assert_frames_match, duck_for
 
 
 def write(path, text):
@@ -111,22 +111,44 @@ def test_stream_equals_batch_across_a_restart(spark, tmp_path, sf001):
     # Reverse the file order of arrival so late lines with a lower seq displace kept bars.
     first = raw.where(F.col("seq") % 2 == 1)
     second = raw.where(F.col("seq") % 2 == 0)
-    landing, changes, ckpt = str(tmp_path / "landing"), str(tmp_path / "changes"), str(tmp_path / "ckpt")
+    landing, table, ckpt = str(tmp_path / "landing"), str(tmp_path / "table"), str(tmp_path / "ckpt")
     first.write.mode("append").parquet(landing)
-    clean_stream.start_clean_stream(clean_stream.read_raw_stream(spark, landing), changes, ckpt).awaitTermination()
-    assert clean_stream.compact_changes(spark, changes) >= 0
+    clean_stream.start_clean_stream(clean_stream.read_raw_stream(spark, landing), table, ckpt).awaitTermination()
+    months = published.current_parts(spark, table)
+    clean_stream.apply_batch(first, table, 0)  # a replayed batch table nothing
+    assert published.current_parts(spark, table) == months
     second.write.mode("append").parquet(landing)
-    clean_stream.start_clean_stream(clean_stream.read_raw_stream(spark, landing), changes, ckpt).awaitTermination()
-    got = clean_stream.current_clean_bars(spark, changes, meta).toPandas()
+    clean_stream.start_clean_stream(clean_stream.read_raw_stream(spark, landing), table, ckpt).awaitTermination()
+    got = clean_stream.current_clean_bars(spark, table, meta).toPandas()
     tagged = cleaning.tag_lines(raw)
     expected = cleaning.clean_bars(tagged, meta).toPandas()
     assert_frames_match(got, expected, ["ticker", "date"], rtol=0, atol=0)
-    audit = {r["check_name"]: (r["rows_evaluated"], r["rows_failed"]) for r in clean_stream.current_audit(spark, changes).collect()}
+    audit = {r["check_name"]: (r["rows_evaluated"], r["rows_failed"]) for r in clean_stream.current_audit(spark, table).collect()}
     batch = {r["check_name"]: (r["rows_evaluated"], r["rows_failed"]) for r in cleaning.hard_check_totals(tagged).collect()}
     assert audit == batch
-    streamed = {r["check_name"]: (r["rows_evaluated"], r["rows_failed"]) for r in clean_stream.current_validation_report(spark, changes, meta).collect()}
+    streamed = {r["check_name"]: (r["rows_evaluated"], r["rows_failed"]) for r in clean_stream.current_validation_report(spark, table, meta).collect()}
     report = {r["check_name"]: (r["rows_evaluated"], r["rows_failed"]) for r in cleaning.validation_report(tagged, cleaning.clean_bars(tagged, meta)).collect()}
     assert streamed == report and len(streamed) == 8
+    expected = duck_for(sf001).execute(clean_stream.ARRIVAL_AUDIT_SQL).df()
+    assert_frames_match(clean_stream.arrival_audit(spark, table).toPandas(), expected, ["arrival_date"])
+
+
+def test_stream_rewrites_only_the_months_it_changed(spark, tmp_path):
+    # Made-up lines for the test.
+    line = lambda seq, date, close, arrived: ("raw/a_raw.csv", seq, date, "1", "9", "1", close, "1", "5", "AAA", dt.datetime(2024, 1, arrived))
+    lines = lambda *rows: spark.createDataFrame(list(rows), schemas.RAW_BARS)
+    table, meta = str(tmp_path / "table"), spark.createDataFrame([], schemas.TICKER_META)
+    bars = lambda: sorted((r["date"].isoformat(), r["close"]) for r in clean_stream.current_clean_bars(spark, table, meta).collect())
+    clean_stream.apply_batch(lines(line(5, "2020-01-02", "2", 1), line(6, "2020-02-03", "3", 1)), table, 0)
+    before = published.current_parts(spark, table)
+    clean_stream.apply_batch(lines(line(4, "2020-02-03", "4", 2), line(7, "2020-02-03", "5", 2)), table, 1)
+    after = published.current_parts(spark, table)
+    assert before["month=2020-01"] == after["month=2020-01"] and before["month=2020-02"] != after["month=2020-02"]
+    assert bars() == [("2020-01-02", 2.0), ("2020-02-03", 4.0)]
+    clean_stream.apply_batch(lines(line(3, "2020-02-03", "n/a", 3)), table, 2)
+    assert bars() == [("2020-01-02", 2.0)]
+    audit = [tuple(r)[1:6] for r in clean_stream.arrival_audit(spark, table).orderBy("arrival_date").collect()]
+    assert audit == [(2, 2, 2, 0, 0), (2, 2, 0, 1, 0), (1, 1, 0, 0, 1)]
 
 
 def test_stage_tables_reload_typed(spark, tmp_path):
