@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barlake.session import fresh_work_dir
+
 # Tickers are numbered per group of equal first characters; only the groups' totals, one row
 # each, meet in one task.
 TICKER_PREFIX = 3
@@ -38,3 +40,24 @@ def running_offsets(rows: DataFrame, group: Column, order: list[str], size: Colu
 def number_tickers(tickers: DataFrame) -> DataFrame:
     """Adds ``offset``: 0 for the first ticker in code-point order, then 1, and so on."""
     return running_offsets(tickers, ticker_prefix(), ["ticker"], F.lit(1))
+
+
+def ranged_offsets(rows: DataFrame, order: list[str], size: Column, ranges: int | None = None) -> DataFrame:
+    """Adds ``offset`` as :func:`running_offsets` does, for rows that fall into no groups of their own.
+
+    The rows are dealt out by ranges of ``order`` and written, so that every later pass sees the same ranges.
+    Sizes are summed within each range, and only one total per range meets in one task.
+    """
+    spark = rows.sparkSession
+    ranges = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    work = fresh_work_dir(spark, "ranges")
+    rows.withColumn("_size", size).repartitionByRange(ranges, *order).withColumn("_range", F.spark_partition_id()).write.parquet(work)
+    ranged = spark.read.parquet(work)
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    before = ranged.groupBy("_range").agg(F.sum("_size").alias("_total")).select("_range", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_before"))
+    return (
+        ranged.join(before, "_range")
+        .withColumn("offset", (F.col("_before") + F.coalesce(F.sum("_size").over(within), F.lit(0))).cast("long"))
+        .drop("_size", "_range", "_before")
+    )

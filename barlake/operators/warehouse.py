@@ -3,8 +3,8 @@
 ``stock_id`` numbers tickers 1..N in ascending code-point order; ``price_id`` numbers bars
 1..N in load order (source file name, then ticker, then date).  Both are built without a
 single-partition window over the bars: the per-group row counts are a table with one row per
-(file, ticker), whose running sum gives each group's offset, and the bars are numbered within
-their group.  Before anything is written the constraints of the schema are counted; any
+(file, ticker), whose running sum, taken range by range, gives each group's offset, and the bars
+are numbered within their group.  Before anything is written the constraints of the schema are counted; any
 violation aborts the load.
 """
 
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from barlake import schemas
 from barlake.functions.parsing import normalize_ticker
-from barlake.operators.numbering import number_tickers, running_offsets
+from barlake.operators.numbering import number_tickers, ranged_offsets
 from barlake.sources import published
 
 UNKNOWN_SECTOR = "Unknown"
@@ -67,7 +67,7 @@ def daily_prices_fact(bars_with_source: DataFrame, stocks: DataFrame, with_price
         )
     group = ["source_file", "ticker"]
     sizes = bars_with_source.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = running_offsets(sizes, F.col("source_file"), group, F.col("_n")).select(
+    offsets = ranged_offsets(sizes, group, F.col("_n")).select(
         *group, F.col("offset").alias("_offset")
     )
     within = F.row_number().over(Window.partitionBy(*group).orderBy("date"))
