@@ -5,9 +5,9 @@ leads from its first words to its last ones.  Only edges are counted in the text
 once for every edge that leaves its node, and once more for every piece of text that ends with it, so shorter
 counts follow from the flow through the nodes and the short grams at the ends of pieces.
 
-Most grams are too rare to matter.  A first pass counts hashes of words and word pairs and notes the frequent
-ones in a bitmap of fixed size; the second pass lets a piece end wherever a pair is not noted.  Frequent phrases
-hold only frequent pairs, so all their counts stay exact; a full bitmap only costs time.
+Most grams are too rare to matter.  First passes count hashes of one, two and three words and note the
+frequent ones in a bitmap of fixed size; then a piece ends wherever a gram is not noted.  Frequent phrases hold
+only frequent grams, so all their counts stay exact; a full bitmap only costs time.
 
 Where all of a node's flow comes along one edge and leaves along one edge, both belong to one unary path.  Such
 paths are compacted into passages, which show the longer text that a phrase always stands in.
@@ -35,8 +35,10 @@ ABSORBED_PERCENT = 80
 TOP = 2000
 SCORE_SCALE = 2_000_000
 NO_LANGUAGE = "und"
-#: The bitmap of frequent words and pairs takes 16 MB.
+#: The bitmap of frequent grams takes 16 MB.
 BITMAP_BITS = 27
+#: Bits of a hash that are counted; grams that share a hash only make each other look more frequent.
+HASH_BITS = 40
 #: Hashes that a task counts at once.
 HELD_HASHES = 3 << 20
 
@@ -53,11 +55,29 @@ def word_numbers(texts: list[str]) -> tuple[pa.Array, np.ndarray]:
     return encoded.dictionary, encoded.indices.to_numpy().astype(np.int64) - 1
 
 
-def gram_hashes(language: str, words: pa.Array, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the word at each place and of it and the next; places where a piece ends or is about to get any value."""
+def gram_hashes(language: str, words: pa.Array, numbers: np.ndarray) -> list[np.ndarray]:
+    """Hashes of the one, two, ... words from each place on, for all grams shorter than an edge."""
     seed = xxhash.xxh32_intdigest(language)
     single = np.array([xxhash.xxh3_64_intdigest(word, seed) for word in words.to_pylist()], np.uint64)[numbers + 1]
-    return single * _FIRST, (single[:-1] * _SECOND + single[1:]) * _FIRST
+    grams = [single]
+    for k in range(1, EDGE_WORDS - 1):
+        grams.append(grams[-1] * _SECOND + np.roll(single, -k))
+    return [gram * _FIRST >> np.uint64(64 - HASH_BITS) for gram in grams]
+
+
+def possible_grams(numbers: np.ndarray, hashes: list[np.ndarray], bitmap: np.ndarray, known: int) -> list[np.ndarray]:
+    """Whether the gram of one, two, ... words from each place on can be frequent.
+
+    ``bitmap`` tells it for grams of up to ``known`` words; longer ones must hold two that can.
+    """
+    found: list[np.ndarray] = []
+    for k in range(EDGE_WORDS):
+        gram = found[-1] & np.roll(found[-1], -1) if k else numbers >= 0
+        if k < known:
+            bits = hashes[k] >> np.uint64(HASH_BITS + 1 - (64 * len(bitmap)).bit_length())
+            gram = gram & (bitmap[bits >> np.uint64(6)] >> (bits & np.uint64(63)).astype(np.int64) & 1).astype(bool)
+        found.append(gram)
+    return found
 
 
 def _by_language(rows: list[tuple]) -> Iterator[tuple[str, list[str]]]:
@@ -67,7 +87,17 @@ def _by_language(rows: list[tuple]) -> Iterator[tuple[str, list[str]]]:
 
 
 def frequent_bitmap(texts: DataFrame, min_count: int) -> np.ndarray:
-    """Bits of the hashes that occur ``min_count`` times or more in ``language, text`` rows; ``2 ** BITMAP_BITS`` in all."""
+    """Bits of the grams, shorter than an edge, that occur ``min_count`` times or more in ``language, text`` rows."""
+    bitmap = np.zeros(1 << BITMAP_BITS - 6, np.int64)
+    for known, sizes in ((0, (1, 2)), (2, (3,))):
+        slots = _frequent_slots(texts, min_count, bitmap, known, sizes)
+        bitmap[slots["slot"].to_numpy()] |= slots["bits"].to_numpy()
+    return bitmap
+
+
+def _frequent_slots(texts: DataFrame, min_count: int, bitmap: np.ndarray, known: int, sizes: tuple[int, ...]) -> pa.Table:
+    """Words ``slot, bits`` of the bitmap for grams of ``sizes`` words, given that of grams of up to ``known`` words."""
+    shared = texts.sparkSession.sparkContext.broadcast(bitmap if known else None)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
@@ -80,25 +110,18 @@ def frequent_bitmap(texts: DataFrame, min_count: int) -> np.ndarray:
         for rows in chunks(batches):
             for language, group in _by_language(rows):
                 words, numbers = word_numbers(group)
-                single, pairs = gram_hashes(language, words, numbers)
-                held += [single[numbers >= 0], pairs[(numbers[:-1] >= 0) & (numbers[1:] >= 0)]]
+                hashes = gram_hashes(language, words, numbers)
+                possible = possible_grams(numbers, hashes, shared.value, known)
+                held += [hashes[k - 1][possible[k - 1]] for k in sizes]
             if sum(map(len, held)) > HELD_HASHES:
                 yield counted()
         if held:
             yield counted()
         pa.default_memory_pool().release_unused()
 
-    bit = F.shiftrightunsigned("hash", 64 - BITMAP_BITS)
     frequent = texts.mapInArrow(count, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
-    slots = frequent.groupBy(F.shiftright(bit, 6).alias("slot")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(hash, {64 - BITMAP_BITS}) & 63 as int))")).alias("bits")).toArrow()
-    bitmap = np.zeros(1 << BITMAP_BITS - 6, np.int64)
-    bitmap[slots["slot"].to_numpy()] = slots["bits"].to_numpy()
-    return bitmap
-
-
-def _noted(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    bits = (hashes >> np.uint64(65 - (64 * len(bitmap)).bit_length())).astype(np.int64)
-    return (bitmap[bits >> 6] >> (bits & 63) & 1).astype(bool)
+    bits = frequent.select(F.shiftright("hash", HASH_BITS - BITMAP_BITS).alias("bit"))
+    return bits.groupBy(F.shiftright("bit", 6).alias("slot")).agg(F.bit_or(F.expr("shiftleft(1L, cast(bit & 63 as int))")).alias("bits")).toArrow()
 
 
 def edges_of(language: str, texts: list[str], bitmap: np.ndarray) -> tuple[pa.Array, np.ndarray, int]:
@@ -107,15 +130,11 @@ def edges_of(language: str, texts: list[str], bitmap: np.ndarray) -> tuple[pa.Ar
     Shorter grams are those at the end of a piece.
     """
     words, numbers = word_numbers(texts)
-    single, pairs = gram_hashes(language, words, numbers)
-    start = (numbers >= 0) & _noted(bitmap, single)
-    joined = np.zeros(len(numbers) + EDGE_WORDS, bool)
-    joined[: len(pairs)] = (numbers[:-1] >= 0) & (numbers[1:] >= 0) & _noted(bitmap, pairs)
-    at = np.flatnonzero(start)
-    columns, goes_on, gram = [numbers[at]], np.ones(len(at), bool), numbers[at]
-    for step in range(1, EDGE_WORDS):
-        goes_on = goes_on & joined[at + step - 1]
-        columns.append(np.where(goes_on, numbers[np.minimum(at + step, len(numbers) - 1)], -1))
+    possible = possible_grams(numbers, gram_hashes(language, words, numbers), bitmap, EDGE_WORDS - 1)
+    at = np.flatnonzero(possible[0])
+    columns, gram = [numbers[at]], numbers[at]
+    for k in range(1, EDGE_WORDS):
+        columns.append(np.where(possible[k][at], np.roll(numbers, -k)[at], -1))
         gram = np.unique(gram * (len(words) + 1) + columns[-1] + 1, return_inverse=True)[1]
     _, first, n = np.unique(gram, return_index=True, return_counts=True)
     parts = [words.take(pa.array(c[first] + 1, mask=c[first] < 0)) for c in columns]
