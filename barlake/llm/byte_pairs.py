@@ -23,23 +23,29 @@ from barlake.llm.texts import map_texts
 
 #: How texts are cut into words before encoding; the rank files were made with this pattern.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Words encoded by one recursive query, words remembered by a task, tokens decoded at a time.
-QUERY_WORDS, REMEMBERED_WORDS, DECODED_TOKENS = 20_000, 200_000, 500_000
+#: Words encoded by one recursive query, words remembered by a worker, tokens decoded at a time.
+QUERY_WORDS, REMEMBERED_WORDS, DECODED_TOKENS = 20_000, 600_000, 500_000
+#: Rows that one recursive query may make: a word of n bytes makes up to n * n / 2.
+QUERY_ROWS = 4_000_000
 #: Words of more bytes contract every pair of the lowest rank in a step, not one, as their steps would else be thousands.
 LONG_BYTES = 200
 
-#: ``best`` is each word's leftmost pair of lowest rank: its right token goes, its left token becomes the pair.
+#: ``best`` is each word's leftmost pair of lowest rank, with the place and the number of bytes of the token that it
+#: becomes; the tokens in that stretch make way for it.  A token's right neighbour starts where its bytes end.
 _CONTRACT = """
 WITH RECURSIVE state AS (
-    SELECT word, 0 AS step, pos, id, next FROM start
+    SELECT word, 0 AS step, pos, id, size FROM start
     UNION ALL
-    SELECT s.word, s.step + 1, s.pos, if(s.pos = m.best.pos, m.best.rank, s.id), if(s.pos = m.best.pos, m.best.next, s.next)
+    SELECT s.word, s.step + 1, s.pos, if(s.pos = m.pos, m.rank, s.id), if(s.pos = m.pos, m.size, s.size)
     FROM state s JOIN (
-        SELECT l.word, arg_min(struct_pack(pos := l.pos, gone := r.pos, next := r.next, rank := m.rank), m.rank::BIGINT << 32 | l.pos) AS best
-        FROM state l JOIN state r ON r.pos = l.next JOIN merges m ON m.a = l.id AND m.b = r.id
-        GROUP BY l.word
+        SELECT word, (best >> 44)::INTEGER AS rank, ((best >> 12) & 4294967295)::INTEGER AS pos, (best & 4095)::INTEGER AS size
+        FROM (
+            SELECT l.word, min((m.rank::BIGINT << 44) + (l.pos::BIGINT << 12) + m.size) AS best
+            FROM state l JOIN state r ON r.pos = l.pos + l.size JOIN merges m ON m.a = l.id AND m.b = r.id
+            GROUP BY l.word
+        )
     ) m ON m.word = s.word
-    WHERE s.pos <> m.best.gone
+    WHERE s.pos <= m.pos OR s.pos >= m.pos + m.size
 )
 SELECT word, list(id ORDER BY pos) AS ids
 FROM state JOIN (SELECT word, max(step) AS step FROM state GROUP BY word) USING (word, step)
@@ -93,9 +99,10 @@ class BytePairCodec:
         self.ranks = ranks
         self.split = regex.compile(SPLIT)
         self.known: dict[str, str] = {}
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "250MB"})
-        merges = [(ranks[t[:i]], ranks[t[i:]], r) for t, r in ranks.items() for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks]
-        self._table("merges", a=[m[0] for m in merges], b=[m[1] for m in merges], rank=[m[2] for m in merges])
+        self.before: dict[str, str] = {}  # what was known until lately; words met again move to ``known``
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "250MB", "temp_directory": ""})
+        merges = [(ranks[t[:i]], ranks[t[i:]], r, len(t)) for t, r in ranks.items() for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks]
+        self._table("merges", a=[m[0] for m in merges], b=[m[1] for m in merges], rank=[m[2] for m in merges], size=[m[3] for m in merges])
         self._table("vocabulary", id=list(ranks.values()), hex=[t.hex() for t in ranks])
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
 
@@ -115,15 +122,16 @@ class BytePairCodec:
             else:
                 rest[len(data) > LONG_BYTES].append((word, data))
         for long, part in rest.items():
-            for at in range(0, len(part), QUERY_WORDS):
-                some = part[at:at + QUERY_WORDS]
+            at = 0
+            while at < len(part):
+                rows = np.cumsum([len(data) ** 2 // 2 for _, data in part[at:at + QUERY_WORDS]])
+                some = part[at:at + max(1, int(np.searchsorted(rows, QUERY_ROWS)))]
+                at += len(some)
                 sizes = np.array([len(d) for _, d in some])
-                pos, ends = np.arange(sizes.sum(), dtype=np.int32), np.cumsum(sizes) - 1
-                following = pos + 1
-                following[ends] = -1
+                word = np.repeat(np.arange(len(some), dtype=np.int32), sizes)
                 self.db.register("start", pa.table({
-                    "word": np.repeat(np.arange(len(some), dtype=np.int32), sizes), "pos": pos, "next": following,
-                    "id": self.byte_ids[np.frombuffer(b"".join(d for _, d in some), np.uint8)],
+                    "word": word, "pos": np.arange(len(word), dtype=np.int32) + word,  # a gap parts neighbouring words
+                    "size": np.ones(len(word), np.int32), "id": self.byte_ids[np.frombuffer(b"".join(d for _, d in some), np.uint8)],
                 }))
                 found = self.db.execute(_CONTRACT_LONG if long else _CONTRACT).fetchall()
                 self.db.unregister("start")
@@ -132,11 +140,13 @@ class BytePairCodec:
     def encode(self, texts: list[str]) -> list[str]:
         """Ids of each text in decimal, comma-joined."""
         split = [self.split.findall(t) for t in texts]
-        new = list({w for words in split for w in words} - self.known.keys())
-        if len(self.known) + len(new) > REMEMBERED_WORDS:
-            self.known.clear()
-            new = list({w for words in split for w in words})
-        self._learn(new)
+        new = {w for words in split for w in words} - self.known.keys()
+        if len(self.known) + len(new) > REMEMBERED_WORDS // 2:
+            self.before, self.known = self.known, {}
+            new = {w for words in split for w in words}
+        again = new & self.before.keys()
+        self.known.update((w, self.before[w]) for w in again)
+        self._learn(list(new - again))
         get = self.known.__getitem__
         return [",".join(map(get, words)) for words in split]
 

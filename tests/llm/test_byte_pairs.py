@@ -42,3 +42,9 @@ def test_documents_with_odd_rows(spark, ranks):
     assert sorted((str(r.doc), r.ids, bytes(r.decoded).decode(), r.n_tokens) for r in got) == sorted(
         (str(d), ids, t or "", len(ids.split(",")) if ids else 0) for (d, t, _), ids in zip(rows, expected(ranks, [r[1] or "" for r in rows])))
     assert byte_pairs.encode_documents(documents.limit(0), ranks).count() == 0
+
+
+def test_many_long_words_without_spaces(ranks):
+    rng = random.Random(9)
+    texts = [" ".join("".join(chr(rng.randrange(0x4E00, 0x9FFF)) for _ in range(40)) for _ in range(50)) for _ in range(20)]
+    assert byte_pairs.BytePairCodec(ranks).encode(texts) == expected(ranks, texts)
