@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.llm.logistic import Logistic, fit_logistic
-from barlake.llm.texts import map_texts, written_spans
+from barlake.llm.texts import Covered, map_texts, written_spans
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -96,7 +96,7 @@ def base_spans(text: str) -> list[Span]:
     found = list(_emails(text))
     if not _has_number(text):
         return found
-    found += [Span("ip", *m.span()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+    found += [Span("ip", *m.span()) for m in _IP.finditer(text) if all(len(p) <= 3 and int(p or 0) <= 255 for p in (part.lstrip("0") for part in m[0].split(".")))]
     found += [Span("card", *m.span()) for m in _CARD.finditer(text) if m.end() - m.start() >= 16 and 16 <= len(d := _digits(m[0])) <= 19 and luhn(d)]
     found += [Span("phone", *m.span()) for m in _PHONE.finditer(text) if 8 <= len(_digits(m[0])) <= 15]
     return found
@@ -126,6 +126,7 @@ def loose_candidates(text: str, base: list[Span]) -> list[Candidate]:
     found = []
     possible = {"email": any(c in text for c in "[({"), "ip": text.count(":") >= 7}
     possible["card"] = possible["phone"] = _has_number(text)
+    covered = Covered((b.start, b.end) for b in base)
     for at, (kind, pattern) in enumerate(_LOOSE.items()):
         if not possible[kind]:
             continue
@@ -135,7 +136,7 @@ def loose_candidates(text: str, base: list[Span]) -> list[Candidate]:
                 if not (name := _LOCAL_PART.search(text, max(0, start - 64), start)):
                     continue
                 start = name.start()
-            if not any(b.start < end and start < b.end for b in base):
+            if not covered.touches(start, end):
                 shape = (int(any(c in "()[]{}" for c in m[0])), int(text[end:end + 1].isalnum()))
                 found.append(Candidate(Span(kind, start, end), (at, *_votes(kind, text, start, end), *shape)))
     return found

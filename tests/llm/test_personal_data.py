@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 import numpy as np
 
@@ -52,3 +53,12 @@ def test_spans_of_a_corpus_with_odd_rows(spark):
     assert not by[501].spans and not by[502].spans and not by[503].spans
     assert [tuple(s) for s in by[None].base] == [("ip", 0, 7)]
     assert pd_.find_personal_data(documents.limit(0)).count() == 0
+
+
+def test_long_numbers_and_long_lists_of_addresses():
+    assert [s for s in pd_.base_spans("0" * 5000 + ".1.1.1 " + "9" * 5000 + ".1.1.1") if s.kind == "ip"] == [("ip", 0, 5006)]
+    text = "mail a@b.org or b [at] c.org\n" * 20_000  # made up for the test
+    base = pd_.base_spans(text)
+    started = time.process_time()
+    pd_.loose_candidates(text, base)
+    assert len(base) == 20_000 and time.process_time() - started < 10
