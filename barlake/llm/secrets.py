@@ -16,7 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlake.llm.texts import map_texts, written_spans
+from barlake.llm.texts import Covered, map_texts, written_spans
 
 KINDS = ("assign", "access", "hex", "entropy")
 _ASSIGN = re.compile(r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII)
@@ -99,8 +99,9 @@ def known_secrets(text: str) -> list[Span]:
 
 def random_strings(text: str, known: list[Span]) -> list[Span]:
     """Random-looking strings outside ``known`` spans."""
+    covered = Covered((k.start, k.end) for k in known)
     found = [m.span() for m in _CANDIDATE.finditer(text)]
-    return [Span(*s, "entropy") for s in found if not any(k.start < s[1] and s[0] < k.end for k in known) and is_random(text[slice(*s)])]
+    return [Span(*s, "entropy") for s in found if not covered.touches(*s) and is_random(text[slice(*s)])]
 
 
 def scan_secrets(documents: DataFrame, *, doc_col: str = "doc_id", text_col: str = "text") -> DataFrame:
