@@ -17,15 +17,17 @@ from barlake.session import fresh_work_dir
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier does not reject."""
-    scored = quality.score_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return scored.where(F.col("score") >= quality.KEEP_SCORE).select(docs.columns)
+    """Documents that the quality classifier does not reject; null and empty texts are judged as empty ones."""
+    scored = quality.score_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"), score_col="__score")
+    return scored.where(F.col("__score") >= quality.KEEP_SCORE).select(docs.columns)
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without lines that came earlier in the corpus."""
-    cut = line_dedup.drop_repeated_lines(docs)
-    return cut.withColumn("n_chars", F.when(F.col("gone").isNull(), F.col("n_chars")).otherwise(F.char_length("text").cast("long"))).select(docs.columns)
+    """All documents, without lines that came earlier in the corpus; ``n_chars``, if there, follows the text."""
+    cut = line_dedup.drop_repeated_lines(docs.withColumnRenamed("gone", "__gone"))
+    if "n_chars" in docs.columns:
+        cut = cut.withColumn("n_chars", F.when(F.col("gone").isNull(), F.col("n_chars")).otherwise(F.char_length("text").cast("long")))
+    return cut.drop("gone").withColumnRenamed("__gone", "gone").select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,8 +44,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     repeated = rows.where("n > 1")
     if repeated.isEmpty():
         return kept
-    once = _matching(kept, repeated, "left_semi").withColumn("text_key", F.xxhash64("text")).dropDuplicates(["doc_id", "text_key"])
-    return _without(kept, repeated).unionByName(once.drop("text_key"))
+    once = _matching(kept, repeated, "left_semi").withColumn("__text_key", F.xxhash64("text")).dropDuplicates(["doc_id", "__text_key"])
+    return _without(kept, repeated).unionByName(once.drop("__text_key"))
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,11 +68,11 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 def _matching(docs: DataFrame, rows: DataFrame, how: str) -> DataFrame:
     """Semi or anti join of ``docs`` with ``rows`` on id, null included, and text."""
     work = fresh_work_dir(docs.sparkSession, "rows")
-    rows.select("doc", "text_key").distinct().write.parquet(work)
+    rows.select(F.col("doc").alias("__doc"), F.col("text_key").alias("__text_key")).distinct().write.parquet(work)
     keys = docs.sparkSession.read.parquet(work)
     if keys.count() <= near_duplicates.BROADCAST_ROWS:
         keys = F.broadcast(keys)
-    return docs.join(keys, F.col("doc_id").eqNullSafe(F.col("doc")) & (F.xxhash64("text") == F.col("text_key")), how)
+    return docs.join(keys, F.col("doc_id").eqNullSafe(F.col("__doc")) & (F.xxhash64("text") == F.col("__text_key")), how)
 
 
 STAGES = [
