@@ -39,6 +39,17 @@ def labelled_texts(documents: DataFrame, labels: DataFrame, label_col: str, *, i
     return [r.text for r in rows if r.label == 0], [r.text for r in rows if r.label == 1]
 
 
+def learn_and_score(
+    documents: DataFrame, labels: DataFrame, train: Callable[[list[str], list[str]], Callable[[list[str]], np.ndarray]], *,
+    label_col: str, id_col: str, text_col: str, score_col: str,
+) -> DataFrame:
+    """``documents`` scored by the model that ``train`` makes of their labelled texts; an empty table needs none."""
+    zeros, ones = labelled_texts(documents, labels, label_col, id_col=id_col, text_col=text_col)
+    if not zeros and not ones and documents.isEmpty():
+        return documents.drop(score_col).withColumn(score_col, F.lit(None).cast("double"))
+    return with_score(documents, train(zeros, ones), text_col=text_col, score_col=score_col)
+
+
 def hash_order(value: object) -> int:
     """A fixed order of ids that has nothing to do with their size."""
     return zlib.crc32(f"order {value}".encode())

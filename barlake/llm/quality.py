@@ -16,7 +16,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlake.llm.labelled import fold, labelled_texts, with_score
+from barlake.llm.labelled import fold, learn_and_score
 from barlake.llm.logistic import Logistic, fit_logistic
 
 PIECE_BYTES = 300
@@ -84,15 +84,15 @@ def train_quality_model(bad: list[str], good: list[str]) -> QualityModel:
     return QualityModel(dictionaries, fit_logistic(evidence, np.array([label for _, label in rest]), ridge=0.1))
 
 
-def score_quality(documents: DataFrame, labels: DataFrame, *, label_col: str = "quality", id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``documents`` with a ``score`` between 0 and 1, higher for better text.
+def score_quality(documents: DataFrame, labels: DataFrame, *, label_col: str = "quality", id_col: str = "doc_id", text_col: str = "text", score_col: str = "score") -> DataFrame:
+    """``documents`` with a score, ``score_col``, between 0 and 1, higher for better text.
 
     The model learns from a bounded sample of labelled texts (see ``labelled_texts``) and scores
     every whole text by itself; null and empty texts get the score of an empty text, repeated rows
-    equal scores.  Raises ``ValueError`` where a class has too few labelled texts.
+    equal scores, and an empty table stays empty.  Otherwise raises ``ValueError`` where a class has too few
+    labelled texts.
     """
-    model = train_quality_model(*labelled_texts(documents, labels, label_col, id_col=id_col, text_col=text_col))
-    return with_score(documents, model, text_col=text_col)
+    return learn_and_score(documents, labels, train_quality_model, label_col=label_col, id_col=id_col, text_col=text_col, score_col=score_col)
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

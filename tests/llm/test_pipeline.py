@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -29,3 +31,18 @@ def test_rows_are_rejected_by_id_and_text(spark, tmp_path):
     spark.createDataFrame([("q", leak)], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     clean = corpus_pipeline.keep_uncontaminated(spark, kept, str(tmp_path)).collect()
     assert sorted(r.text for r in clean) == sorted(text for _, text in found if leak not in text)
+
+
+def test_extra_columns_pass_through_unchanged(spark, sf01):
+    names = ["doc", "text_key", "gone", "score", "hash", "n"]
+    rows = spark.read.parquet(f"{sf01}/documents.parquet").select("doc_id", "text", *[F.concat(F.lit(n), "doc_id").alias(n) for n in names])
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, rows, sf01)
+        assert kept.schema.names == rows.schema.names
+        assert kept.where(" AND ".join(f"{n} = concat('{n}', doc_id)" for n in names)).count() == kept.count() > 0
+
+
+def test_an_empty_table_stays_empty(spark, sf01):
+    docs = spark.read.parquet(f"{sf01}/documents.parquet").limit(0)
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs, sf01).count() == 0
