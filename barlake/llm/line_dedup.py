@@ -21,7 +21,7 @@ from os.path import commonprefix
 
 import numpy as np
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barlake.llm.texts import map_texts
@@ -33,6 +33,9 @@ WORDS_PER_EDIT = 16
 #: Words in a row that near lines share at least: half of the 15 unchanged words of a line of 16, rounded up.
 SHARED_WORDS = WORDS_PER_EDIT // 2
 RUN_WORDS = 4
+#: From this many words on, the words that may differ include all that ``EDITS`` letters can change: an edit
+#: changes two words if it adds or removes a space.
+LETTER_WORDS = 2 * EDITS * WORDS_PER_EDIT
 #: Shorter lines have no near copies, and only repeats found in ``SHORT_DOCUMENTS`` documents are removed:
 #: headings and list items may be alike by chance.
 MIN_CHARS = 30
@@ -124,7 +127,7 @@ def letter_parities(lines: list[str]) -> np.ndarray:
 
     An edit changes at most two of them.
     """
-    sizes = np.array([len(x) for x in lines])
+    sizes = np.array([len(x) for x in lines], np.int64)
     letters = np.frombuffer("".join(lines).encode("utf-32-le"), np.uint32).astype(np.int64) % 64
     odd = np.bincount(np.repeat(np.arange(len(lines)) * 64, sizes) + letters, minlength=64 * len(lines)).reshape(-1, 64) % 2
     return np.packbits(odd.astype(np.uint8), axis=1).view(np.int64).ravel()
@@ -135,17 +138,33 @@ def lines_of(documents: DataFrame, doc_col: str, text_col: str) -> DataFrame:
 
     Short lines without a letter, such as brackets, rules and numbers, are structure and not among them.
     """
-    lines = documents.select(F.col(doc_col).alias("doc"), F.xxhash64(text_col).alias("text_key"), F.posexplode(F.split(text_col, "\n")).alias("no", "line"))
-    return (
-        lines.withColumn("line", F.lower(F.btrim(F.regexp_replace("line", r"\s+", " "))))
-        .withColumn("short", F.char_length("line") < MIN_CHARS)
-        .where(~F.col("short") | F.col("line").rlike(r"\p{L}"))
-        .select("doc", "text_key", "no", F.xxhash64("line").alias("hash"), "line", "short")
-    )
+
+    def cut(chunks: Iterator[list[tuple]]) -> Iterator[list[tuple]]:
+        for rows in chunks:
+            out = []
+            for doc, text, key in rows:
+                for no, line in enumerate(text.split("\n")):
+                    line = " ".join(line.split()).lower()
+                    short = len(line) < MIN_CHARS
+                    if not short or any(map(str.isalpha, line)):
+                        out.append((doc, key, no, xxhash.xxh3_64_intdigest(line.encode()) - (1 << 63), line, short))
+            yield out
+
+    texts = documents.select(F.col(doc_col).alias("doc"), text_col, F.xxhash64(text_col).alias("text_key"))
+    doc_type = texts.schema["doc"].dataType.simpleString()
+    return map_texts(texts, cut, f"doc {doc_type}, text_key long, no int, hash long, line string, short boolean")
+
+
+def _written(df: DataFrame, purpose: str) -> DataFrame:
+    work = fresh_work_dir(df.sparkSession, purpose)
+    df.write.option("compression", "zstd").parquet(work)
+    return df.sparkSession.read.parquet(work)
 
 
 def word_runs(lines: list[str]) -> list[tuple[int, list[dict]]]:
-    """Per line its number of words and the word runs picked from it, with the first and last place of each.
+    """Per line its number of words and the word runs picked from it.
+
+    Each run comes with its first and last place and the number of windows that picked it.
 
     Of every ``SHARED_WORDS`` words in a row, the run of the lowest hash is picked.  Lines too short for
     an edit have none.
@@ -170,13 +189,16 @@ def word_runs(lines: list[str]) -> list[tuple[int, list[dict]]]:
     owner = np.repeat(long, sizes[long])
     place = np.arange(len(flat)) - np.repeat(np.cumsum(sizes[long]) - sizes[long], sizes[long])
     inside = np.flatnonzero(place[:len(windows)] <= sizes[owner[:len(windows)]] - SHARED_WORDS)
-    picked = np.unique(inside + windows[inside].argmin(1))
-    order = picked[np.lexsort((place[picked], runs[picked], owner[picked]))]
+    picked, times = np.unique(inside + windows[inside].argmin(1), return_counts=True)
+    by_run = np.lexsort((place[picked], runs[picked], owner[picked]))
+    order = picked[by_run]
     new = np.ones(len(order), bool)
     new[1:] = (owner[order][1:] != owner[order][:-1]) | (runs[order][1:] != runs[order][:-1])
     first, last = order[new], order[np.append(new[1:], True)]
-    for line, run, low, high in zip(owner[first].tolist(), runs[first].view(np.int64).tolist(), place[first].tolist(), place[last].tolist()):
-        out[line][1].append({"run": run, "low": low, "high": high})
+    times = np.add.reduceat(times[by_run], np.flatnonzero(new))
+    columns = (owner[first], runs[first].view(np.int64), place[first], place[last], times)
+    for line, run, low, high, n in zip(*(c.tolist() for c in columns)):
+        out[line][1].append({"run": run, "low": low, "high": high, "windows": n})
     return out
 
 
@@ -185,26 +207,24 @@ def _sized(df: DataFrame) -> DataFrame:
 
 
 def near_lines(lines: DataFrame) -> DataFrame:
-    """Pairs of different lines within ``EDITS`` letters, as hashes ``a, b``."""
+    """Pairs of different lines within ``EDITS`` letters, as hashes ``a, b``.
+
+    Pairs of lines of ``LETTER_WORDS`` words or more are left to ``reworded_lines``, which finds them too.
+    """
 
     def sign(chunks: Iterator[list[tuple]]) -> Iterator[list[tuple]]:
         for rows in chunks:
-            rows = list(dict(rows).items())
+            rows = [(h, line) for h, line in dict(rows).items() if line.count(" ") < LETTER_WORDS + EDITS]
             parities = letter_parities([line for _, line in rows]).tolist()
             yield [(h, odd, own_keys(line), probe_keys(line)) for (h, line), odd in zip(rows, parities)]
 
-    spark = lines.sparkSession
     signed = map_texts(lines.select("hash", "line"), sign, "hash long, odd long, own array<long>, probes array<long>")
     signed = signed.groupBy("hash").agg(F.first(F.struct("odd", "own", "probes")).alias("s"))
     index = signed.select(F.col("hash").alias("a"), F.col("s.odd").alias("odd_a"), F.explode("s.own").alias("key"))
     probes = signed.select(F.col("hash").alias("b"), F.col("s.odd").alias("odd_b"), F.explode("s.probes").alias("key"))
     alike = (F.col("a") != F.col("b")) & (F.bit_count(F.col("odd_a").bitwiseXOR(F.col("odd_b"))) <= 2 * EDITS)
-    work = fresh_work_dir(spark, "near-lines")
-    (index.join(probes, (index.key == probes.key) & alike)
-     .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().write.parquet(work))
-    pairs = spark.read.parquet(work)
-
-    return _verified(pairs, lines, lambda x, y: edit_distance(x, y, EDITS) <= EDITS)
+    pairs = index.join(probes, (index.key == probes.key) & alike).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return _verified(_written(pairs.distinct(), "near-lines"), lines, lambda x, y: edit_distance(x, y, EDITS) <= EDITS)
 
 
 def _verified(pairs: DataFrame, lines: DataFrame, near: Callable[[str, str], bool]) -> DataFrame:
@@ -234,6 +254,10 @@ def few_words_differ(a: str, b: str) -> bool:
 def reworded_lines(lines: DataFrame, first: DataFrame) -> DataFrame:
     """Lines that differ in few words from an earlier one, as ``hash``; ``first`` has the first place of each.
 
+    A word edit harms ``SHARED_WORDS`` windows at most.  Of a line's windows, ordered by how rare their runs are,
+    the first ones beyond the number that its edits can harm thus hold a run shared with any near line, and
+    the runs of passages common to many lines are left out where rarer ones decide.
+
     Lines that share a run are compared with the earliest of them, which settles most of a large group of
     near copies, and only those still open with all earlier ones.
     """
@@ -243,17 +267,18 @@ def reworded_lines(lines: DataFrame, first: DataFrame) -> DataFrame:
             rows = list(dict(rows).items())
             yield [(h, n, runs) for (h, _), (n, runs) in zip(rows, word_runs([line for _, line in rows])) if runs]
 
-    def written(df: DataFrame, purpose: str) -> DataFrame:
-        work = fresh_work_dir(spark, purpose)
-        df.write.parquet(work)
-        return spark.read.parquet(work)
-
-    spark = lines.sparkSession
-    picked = written(map_texts(lines.select("hash", "line"), pick, "hash long, words int, runs array<struct<run:long,low:int,high:int>>"), "word-runs")
+    schema = "hash long, words int, runs array<struct<run:long,low:int,high:int,windows:int>>"
+    picked = _written(map_texts(lines.select("hash", "line"), pick, schema), "word-runs")
     runs = picked.select("hash", "words", F.inline("runs"))
-    shared = runs.groupBy("run").agg(F.min("hash").alias("x"), F.max("hash").alias("y")).where("x <> y").select("run")
-    shared = written(shared, "shared-runs")
-    placed = written(runs.join(_sized(shared), "run").distinct().join(first, "hash"), "placed-runs")
+    shared = runs.groupBy("run").agg(F.count(F.lit(1)).alias("n"), F.min("hash").alias("x"), F.max("hash").alias("y")).where("x <> y").select("run", "n")
+    common_first = Window.partitionBy("hash").orderBy(F.desc("n"), F.desc("run")).rowsBetween(Window.unboundedPreceding, 0)
+    rarer = F.col("words") - (SHARED_WORDS - 1) - F.sum("windows").over(common_first)
+    placed = (
+        runs.join(_sized(_written(shared, "shared-runs")), "run").repartition("hash").dropDuplicates(["hash", "run"])
+        .withColumn("rarer", rarer).where(F.col("rarer") <= SHARED_WORDS * F.floor(F.col("words") / WORDS_PER_EDIT))
+        .drop("rarer", "windows", "n").join(first, "hash")
+    )
+    placed = _written(placed, "placed-runs")
 
     later, earlier = (placed.select("run", *(F.col(c).alias(f"{c}_{side}") for c in ("hash", "words", "low", "high", "first"))) for side in "ba")
     most = F.floor(F.least("words_a", "words_b") / WORDS_PER_EDIT)
@@ -264,7 +289,8 @@ def reworded_lines(lines: DataFrame, first: DataFrame) -> DataFrame:
 
     def near(later: DataFrame, earlier: DataFrame) -> DataFrame:
         pairs = later.join(earlier, (later.run == earlier.run) & fits).select(F.col("hash_a").alias("a"), F.col("hash_b").alias("b")).distinct()
-        return written(_verified(written(pairs, "reworded-pairs"), lines, few_words_differ).select(F.col("b").alias("hash")).distinct(), "reworded-lines")
+        near = _verified(_written(pairs, "reworded-pairs"), lines, few_words_differ)
+        return _written(near.select(F.col("b").alias("hash")).distinct(), "reworded-lines")
 
     heads = earlier.groupBy("run").agg(F.min(F.struct("first_a", "hash_a", "words_a", "low_a", "high_a")).alias("head")).select("run", "head.*")
     settled = near(later, heads)
@@ -279,17 +305,14 @@ def repeated_lines(documents: DataFrame, *, doc_col: str = "doc_id", text_col: s
     smaller document id, or further up in the document.  ``text_key`` tells documents apart that share
     an id, or have none, but not a text; rows that share both count as one document.
     """
-    spark = documents.sparkSession
-    lines = lines_of(documents, doc_col, text_col)
-    work = fresh_work_dir(spark, "lines")
-    lines.select("doc", "text_key", "no", "hash", "short").write.parquet(work)
-    places = spark.read.parquet(work)
+    lines = _written(lines_of(documents, doc_col, text_col), "lines")
+    places = lines.select("doc", "text_key", "no", "hash", "short")
     common = (
         places.where("short").select("hash", "doc", "text_key").distinct()
         .groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= SHORT_DOCUMENTS).select("hash", F.lit(True).alias("common"))
     )
     lines = lines.where(~F.col("short"))
-    first = places.groupBy("hash").agg(F.min(F.struct("doc", "text_key", "no")).alias("first"))
+    first = _written(places.groupBy("hash").agg(F.min(F.struct("doc", "text_key", "no")).alias("first")), "first-places")
     near = near_lines(lines)
     earlier = (
         near.join(first.select(F.col("hash").alias("a"), F.col("first").alias("first_a")), "a")

@@ -130,3 +130,17 @@ def test_short_lines_of_many_documents_go(spark):
     rows = [(i, f"All rights  reserved.\n}}\n\n12\n{'Yes' if i < ld.SHORT_DOCUMENTS - 1 else 'No ' + str(i)}") for i in range(ld.SHORT_DOCUMENTS)]
     got = {r.doc_id: r.gone for r in ld.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert got == {0: None, **{i: [0] for i in range(1, ld.SHORT_DOCUMENTS)}}
+
+
+def test_a_passage_common_to_many_lines_hides_no_near_line(spark):
+    rng = random.Random(12)
+    passage = [f"p{i}" for i in range(24)]
+    own = [[f"w{rng.randrange(100_000)}" for _ in range(24)] for _ in range(150)]
+    lines = [passage + words if i % 2 else words + passage for i, words in enumerate(own)]
+    lines += [reworded(rng, lines[i], rng.choice([1, 2, 3, 5])) for i in range(0, 150, 3)]
+    lines += [reworded(rng, passage * 2, rng.randint(0, 6)) for _ in range(60)]
+    rows = [(i, " ".join(words)) for i, words in enumerate(lines)]
+    expected = {i for i, line in rows if any(ld.few_words_differ(line, earlier) for _, earlier in rows[:i])}
+    got = ld.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).where("text = ''").collect()
+    assert {r.doc_id for r in got} == expected
+    assert len(expected) > 50
