@@ -161,20 +161,19 @@ def _written(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.parquet(work)
 
 
-def word_runs(lines: list[str]) -> list[tuple[int, list[dict]]]:
-    """Per line its number of words and the word runs picked from it.
+def word_runs(lines: list[str]) -> tuple[np.ndarray, ...]:
+    """Word runs picked from lines, as columns: number of the line, its words, run, first and last place, windows.
 
-    Each run comes with its first and last place and the number of windows that picked it.
+    ``windows`` counts the places from which a run was picked.
 
     Of every ``SHARED_WORDS`` words in a row, the run of the lowest hash is picked.  Lines too short for
     an edit have none.
     """
     split = [line.split(" ") for line in lines]
-    sizes = np.array([len(words) for words in split])
+    sizes = np.array([len(words) for words in split], np.int64)
     long = np.flatnonzero(sizes >= WORDS_PER_EDIT)
-    out: list[tuple[int, list[dict]]] = [(int(n), []) for n in sizes]
     if not len(long):
-        return out
+        return (np.empty(0, np.int64),) * 6
     hashes: dict[str, int] = {}
     for i in long:
         for word in split[i]:
@@ -196,10 +195,7 @@ def word_runs(lines: list[str]) -> list[tuple[int, list[dict]]]:
     new[1:] = (owner[order][1:] != owner[order][:-1]) | (runs[order][1:] != runs[order][:-1])
     first, last = order[new], order[np.append(new[1:], True)]
     times = np.add.reduceat(times[by_run], np.flatnonzero(new))
-    columns = (owner[first], runs[first].view(np.int64), place[first], place[last], times)
-    for line, run, low, high, n in zip(*(c.tolist() for c in columns)):
-        out[line][1].append({"run": run, "low": low, "high": high, "windows": n})
-    return out
+    return owner[first], sizes[owner[first]], runs[first].view(np.int64), place[first], place[last], times
 
 
 def _sized(df: DataFrame) -> DataFrame:
@@ -207,21 +203,20 @@ def _sized(df: DataFrame) -> DataFrame:
 
 
 def near_lines(lines: DataFrame) -> DataFrame:
-    """Pairs of different lines within ``EDITS`` letters, as hashes ``a, b``.
+    """Pairs of lines within ``EDITS`` letters, as hashes ``a, b``; ``lines`` has each ``hash, line`` once.
 
     Pairs of lines of ``LETTER_WORDS`` words or more are left to ``reworded_lines``, which finds them too.
     """
 
     def sign(chunks: Iterator[list[tuple]]) -> Iterator[list[tuple]]:
         for rows in chunks:
-            rows = [(h, line) for h, line in dict(rows).items() if line.count(" ") < LETTER_WORDS + EDITS]
+            rows = [(h, line) for h, line in rows if line.count(" ") < LETTER_WORDS + EDITS]
             parities = letter_parities([line for _, line in rows]).tolist()
             yield [(h, odd, own_keys(line), probe_keys(line)) for (h, line), odd in zip(rows, parities)]
 
-    signed = map_texts(lines.select("hash", "line"), sign, "hash long, odd long, own array<long>, probes array<long>")
-    signed = signed.groupBy("hash").agg(F.first(F.struct("odd", "own", "probes")).alias("s"))
-    index = signed.select(F.col("hash").alias("a"), F.col("s.odd").alias("odd_a"), F.explode("s.own").alias("key"))
-    probes = signed.select(F.col("hash").alias("b"), F.col("s.odd").alias("odd_b"), F.explode("s.probes").alias("key"))
+    signed = _written(map_texts(lines.select("hash", "line"), sign, "hash long, odd long, own array<long>, probes array<long>"), "segments")
+    index = signed.select(F.col("hash").alias("a"), F.col("odd").alias("odd_a"), F.explode("own").alias("key"))
+    probes = signed.select(F.col("hash").alias("b"), F.col("odd").alias("odd_b"), F.explode("probes").alias("key"))
     alike = (F.col("a") != F.col("b")) & (F.bit_count(F.col("odd_a").bitwiseXOR(F.col("odd_b"))) <= 2 * EDITS)
     pairs = index.join(probes, (index.key == probes.key) & alike).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     return _verified(_written(pairs.distinct(), "near-lines"), lines, lambda x, y: edit_distance(x, y, EDITS) <= EDITS)
@@ -230,7 +225,7 @@ def near_lines(lines: DataFrame) -> DataFrame:
 def _verified(pairs: DataFrame, lines: DataFrame, near: Callable[[str, str], bool]) -> DataFrame:
     """The pairs ``a, b`` of line hashes whose lines are ``near``."""
     wanted = pairs.select(F.col("a").alias("hash")).union(pairs.select("b")).distinct()
-    text_of = lines.select("hash", "line").join(_sized(wanted), "hash").groupBy("hash").agg(F.first("line").alias("line"))
+    text_of = lines.select("hash", "line").join(_sized(wanted), "hash")
     texts = (
         pairs.join(text_of.select(F.col("hash").alias("a"), F.col("line").alias("line_a")), "a")
         .join(text_of.select(F.col("hash").alias("b"), F.col("line").alias("line_b")), "b")
@@ -251,8 +246,8 @@ def few_words_differ(a: str, b: str) -> bool:
     return edit_distance(x, y, most) <= most
 
 
-def reworded_lines(lines: DataFrame, first: DataFrame) -> DataFrame:
-    """Lines that differ in few words from an earlier one, as ``hash``; ``first`` has the first place of each.
+def reworded_lines(lines: DataFrame) -> DataFrame:
+    """Lines that differ in few words from an earlier one, as ``hash``; ``lines`` has each ``hash, line, first`` once.
 
     A word edit harms ``SHARED_WORDS`` windows at most.  Of a line's windows, ordered by how rare their runs are,
     the first ones beyond the number that its edits can harm thus hold a run shared with any near line, and
@@ -264,19 +259,18 @@ def reworded_lines(lines: DataFrame, first: DataFrame) -> DataFrame:
 
     def pick(chunks: Iterator[list[tuple]]) -> Iterator[list[tuple]]:
         for rows in chunks:
-            rows = list(dict(rows).items())
-            yield [(h, n, runs) for (h, _), (n, runs) in zip(rows, word_runs([line for _, line in rows])) if runs]
+            line, *columns = word_runs([line for _, line in rows])
+            yield np.array([h for h, _ in rows], np.int64)[line], *columns
 
-    schema = "hash long, words int, runs array<struct<run:long,low:int,high:int,windows:int>>"
-    picked = _written(map_texts(lines.select("hash", "line"), pick, schema), "word-runs")
-    runs = picked.select("hash", "words", F.inline("runs"))
-    shared = runs.groupBy("run").agg(F.count(F.lit(1)).alias("n"), F.min("hash").alias("x"), F.max("hash").alias("y")).where("x <> y").select("run", "n")
+    schema = "hash long, words long, run long, low long, high long, windows long"
+    runs = _written(map_texts(lines.select("hash", "line"), pick, schema), "word-runs")
+    shared = runs.groupBy("run").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     common_first = Window.partitionBy("hash").orderBy(F.desc("n"), F.desc("run")).rowsBetween(Window.unboundedPreceding, 0)
     rarer = F.col("words") - (SHARED_WORDS - 1) - F.sum("windows").over(common_first)
     placed = (
-        runs.join(_sized(_written(shared, "shared-runs")), "run").repartition("hash").dropDuplicates(["hash", "run"])
+        runs.join(_sized(_written(shared, "shared-runs")), "run")
         .withColumn("rarer", rarer).where(F.col("rarer") <= SHARED_WORDS * F.floor(F.col("words") / WORDS_PER_EDIT))
-        .drop("rarer", "windows", "n").join(first, "hash")
+        .drop("rarer", "windows", "n").join(lines.select("hash", "first"), "hash")
     )
     placed = _written(placed, "placed-runs")
 
@@ -311,14 +305,15 @@ def repeated_lines(documents: DataFrame, *, doc_col: str = "doc_id", text_col: s
         places.where("short").select("hash", "doc", "text_key").distinct()
         .groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= SHORT_DOCUMENTS).select("hash", F.lit(True).alias("common"))
     )
-    lines = lines.where(~F.col("short"))
-    first = _written(places.groupBy("hash").agg(F.min(F.struct("doc", "text_key", "no")).alias("first")), "first-places")
-    near = near_lines(lines)
+    first_place = F.min(F.struct("doc", "text_key", "no")).alias("first")
+    distinct = _written(lines.groupBy("hash").agg(first_place, F.first("line").alias("line"), F.first("short").alias("short")), "distinct-lines")
+    first, long = distinct.select("hash", "first"), distinct.where(~F.col("short"))
+    near = near_lines(long)
     earlier = (
         near.join(first.select(F.col("hash").alias("a"), F.col("first").alias("first_a")), "a")
         .join(first.select(F.col("hash").alias("b"), F.col("first").alias("first_b")), "b")
         .select(F.when(F.col("first_a") < F.col("first_b"), F.col("b")).otherwise(F.col("a")).alias("hash"))
-        .union(reworded_lines(lines, first)).distinct().withColumn("near", F.lit(True))
+        .union(reworded_lines(long)).distinct().withColumn("near", F.lit(True))
     )
     return (
         places.join(first.join(earlier, "hash", "left").join(common, "hash", "left"), "hash")

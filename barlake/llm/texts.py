@@ -33,8 +33,8 @@ def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[list[tuple]]:
             yield rows
 
 
-def map_texts(df: DataFrame, function: Callable[[Iterator[list[tuple]]], Iterator[list[tuple]]], schema: str) -> DataFrame:
-    """Apply ``function`` to each task's chunks of rows; it yields lists of rows of ``schema``.
+def map_texts(df: DataFrame, function: Callable[[Iterator[list[tuple]]], Iterator[list[tuple] | tuple]], schema: str) -> DataFrame:
+    """Apply ``function`` to each task's chunks of rows; it yields lists of rows of ``schema``, or tuples of NumPy columns.
 
     ``df`` has the text in its second column.
     """
@@ -42,7 +42,7 @@ def map_texts(df: DataFrame, function: Callable[[Iterator[list[tuple]]], Iterato
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in function(chunks(batches)):
-            values = list(zip(*rows)) or [()] * len(target)
+            values = rows if isinstance(rows, tuple) else list(zip(*rows)) or [()] * len(target)
             yield pa.RecordBatch.from_arrays([pa.array(v, f.type) for v, f in zip(values, target)], schema=target)
         pa.default_memory_pool().release_unused()  # the worker lives on beside later stages
 

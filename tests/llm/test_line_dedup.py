@@ -56,8 +56,9 @@ def test_reworded_lines_share_a_run_at_nearly_the_same_place():
         most = min(len(a), len(b)) // ld.WORDS_PER_EDIT
         if not ld.few_words_differ(" ".join(a), " ".join(b)) or not most:
             continue
-        (_, x), (_, y) = ld.word_runs([" ".join(a), " ".join(b)])
-        assert any(r["run"] == s["run"] and r["low"] - most <= s["high"] and s["low"] - most <= r["high"] for r in x for s in y)
+        runs = list(zip(*ld.word_runs([" ".join(a), " ".join(b)])))
+        x, y = ([r[2:5] for r in runs if r[0] == line] for line in (0, 1))
+        assert any(r == s and low - most <= t and l - most <= high for r, low, high in x for s, l, t in y)
 
 
 def test_long_lines_with_one_to_three_other_words_go(spark):
