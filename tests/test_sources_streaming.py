@@ -133,6 +133,15 @@ def test_stream_equals_batch_across_a_restart(spark, tmp_path, sf001):
     assert_frames_match(clean_stream.arrival_audit(spark, table).toPandas(), expected, ["arrival_date"])
 
 
+def test_a_backlog_of_files_is_merged_in_one_batch(spark, tmp_path, sf001):
+    landing, table = str(tmp_path / "landing"), str(tmp_path / "table")
+    raw = spark.read.schema(schemas.RAW_BARS).parquet(f"{sf001}/raw_bars.parquet")
+    raw.repartition(5).write.parquet(landing)
+    clean_stream.start_clean_stream(clean_stream.read_raw_stream(spark, landing), table, str(tmp_path / "ckpt")).awaitTermination()
+    assert published.last_version(spark, table) == 0
+    assert clean_stream.read_keys(spark, table).agg(F.sum("lines")).first()[0] == raw.count()
+
+
 def test_stream_rewrites_only_the_months_it_changed(spark, tmp_path):
     # Made-up lines for the test.
     line = lambda seq, date, close, arrived: ("raw/a_raw.csv", seq, date, "1", "9", "1", close, "1", "5", "AAA", dt.datetime(2024, 1, arrived))
