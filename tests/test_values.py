@@ -5,6 +5,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from barlake import schemas
 from barlake.operators import evaluation, modeling, stats
@@ -56,6 +57,17 @@ def test_feature_correlation_leaves_out_infinities(featured):
         assert r["correlation"] == pytest.approx(frame.loc[r["feature_a"], r["feature_b"]], abs=1e-9)
 
 
+def test_feature_correlation_across_batches(spark, featured):
+    rows = featured.withColumn("lag_1", F.lit(0.1)).withColumn("lag_2", F.col("ma_5") + 1e6).repartition(4)
+    matrix = modeling.feature_correlation(rows)
+    assert "covar" not in matrix._jdf.queryExecution().toString()  # no aggregate expression for each pair
+    got = {(r["feature_a"], r["feature_b"]): r["correlation"] for r in matrix.collect()}
+    assert all((value is None) == ("lag_1" in pair) for pair, value in got.items())
+    assert got["lag_2", "ma_5"] == got["ma_5", "lag_2"] == pytest.approx(1, abs=1e-9)
+    empty = modeling.feature_correlation(featured.limit(0)).collect()
+    assert len(empty) == 121 and all(r["correlation"] is None for r in empty)
+
+
 def test_comparison_has_one_long_row_per_metric(spark):
     wide = spark.createDataFrame([("b", 9, 3, 0.5, 0.25, 1.0, 0.4), ("a", 9, 3, 0.1, 0.2, 0.3, 0.4)],
                                  "model string, train_rows long, test_rows long, accuracy double, precision double, recall double, f1 double")
