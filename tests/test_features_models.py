@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barlake import schemas
-from barlake.operators import evaluation, features, modeling
+from barlake.operators import evaluation, features, forest, modeling
 
 
 def bars_frame(spark, closes, volumes=None, ticker="A"):
@@ -147,6 +147,27 @@ def test_models_learn_a_planted_signal(spark):
     assert top["column_name"] == "daily_return"
 
 
+def test_forest_of_many_tickers_is_grown_in_parts(spark, monkeypatch):
+    # Made-up rows of 400 tickers; the label is decided by lag_3, and deep trees are needed for its stripes.
+    rng = np.random.default_rng(5)
+    rows = []
+    for i in range(12_000):
+        x = rng.uniform(size=11)
+        rows.append((f"T{i % 400:03}", dt.date(2000, 1, 1) + dt.timedelta(days=i // 400), *map(float, x), int(x[4] * 4 % 2 > 1)))
+    cols = ", ".join(f"{c} double" for c in schemas.FEATURE_COLUMNS)
+    split = evaluation.chronological_split(spark.createDataFrame(rows, f"ticker string, date date, {cols}, label int")).persist()
+    settings = modeling.ModelSettings(forest_trees=40, models=["random_forest"])
+    for group_rows in (forest.GROUP_ROWS, 5_000):  # grown whole, and split by the counts of all blocks first
+        monkeypatch.setattr(forest, "GROUP_ROWS", group_rows)
+        fitted = modeling.fit_models(split, settings)
+        got = modeling.score_split(fitted, split).toPandas()
+        assert len(got) == split.where("split = 'test'").count() and got["score"].between(0, 1).all()
+        up, down = got.score[got.label == 1], got.score[got.label == 0]
+        assert up.mean() > down.mean() + 0.1
+        assert modeling.feature_importance(fitted).first()["column_name"] == "lag_3"
+        assert len(fitted.pipelines["random_forest"].importances) == 411 and sum(fitted.pipelines["random_forest"].importances) == pytest.approx(1)
+
+
 def test_logistic_regression_reaches_the_c1_optimum(spark):
     split = planted_rows(spark, n=600, seed=11)
     pdf = split.toPandas()
