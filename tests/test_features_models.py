@@ -168,6 +168,15 @@ def test_forest_of_many_tickers_is_grown_in_parts(spark, monkeypatch):
         assert len(fitted.pipelines["random_forest"].importances) == 411 and sum(fitted.pipelines["random_forest"].importances) == pytest.approx(1)
 
 
+def test_forest_scores_repeated_rows_once_each(spark):
+    split = planted_rows(spark, n=200)
+    twice = split.unionByName(split)
+    fitted = modeling.fit_models(twice, modeling.ModelSettings(forest_trees=3, models=["random_forest"]))
+    expected = twice.where("split = 'test'").select("ticker", "date", "label")
+    got = modeling.score_split(fitted, twice).select("ticker", "date", "label")
+    assert got.count() == expected.count() and got.exceptAll(expected).count() == 0
+
+
 def test_logistic_regression_reaches_the_c1_optimum(spark):
     split = planted_rows(spark, n=600, seed=11)
     pdf = split.toPandas()
