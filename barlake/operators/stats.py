@@ -8,7 +8,7 @@ values, which the calendar bounds to ~10,000 per ticker.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlake.functions.numeric import (
@@ -18,7 +18,6 @@ from barlake.functions.numeric import (
     sample_skewness,
 )
 from barlake.operators.cleaning import with_clean_bars
-from barlake.operators.numbering import number_tickers
 
 HISTOGRAM_BINS = 80
 KDE_POINTS = 1000
@@ -232,7 +231,10 @@ def returns_pivot(returns: DataFrame) -> DataFrame:
     return returns.groupBy("date").pivot("ticker", tickers).agg(F.avg("daily_return"))
 
 
-CORRELATION_BLOCK = 64
+# Tickers are correlated block by block: at least and at most this many in a block, and this many blocks in between.
+SMALLEST_BLOCK, CORRELATION_BLOCK, CORRELATION_BLOCKS = 64, 2048, 16
+# Tickers of one block whose products with the other block are held at a time.
+PRODUCT_ROWS = 256
 # Where centring cancels all but this share of a sum of squares, the pair is computed again.
 CANCELLED_SHARE = 1e-4
 
@@ -248,78 +250,80 @@ def _pair_correlation(x, y) -> float:
     return float(dx @ dy / np.sqrt((dx @ dx) * (dy @ dy)))
 
 
-def _block_pair_correlations(block: int):
-    def per_block_pair(pdf):
-        import numpy as np
-        import pandas as pd
-
-        ba, bb = int(pdf["ba"].iloc[0]), int(pdf["bb"].iloc[0])
-        a = np.array(pdf["va"].tolist(), dtype="float64").reshape(len(pdf), block)
-        b = np.array(pdf["vb"].tolist(), dtype="float64").reshape(len(pdf), block)
-        ma, mb = ~np.isnan(a), ~np.isnan(b)
-        a0, b0 = np.where(ma, a, 0.0), np.where(mb, b, 0.0)
-        fa, fb = ma.astype("float64"), mb.astype("float64")
+def _block_pair_correlations(key, rows):
+    """Correlations between the tickers of two blocks, or within one, from one row per ticker with its series."""
+    import numpy as np
+    import pyarrow as pa
+
+    first, second = (k.as_py() for k in key)
+    rows = rows.sort_by("ticker").combine_chunks()
+    lengths = np.diff(rows["days"].chunk(0).offsets.to_numpy())
+    days, at = np.unique(rows["days"].chunk(0).flatten().to_numpy(), return_inverse=True)
+    values = np.full((len(days), len(lengths)), np.nan)
+    values[at, np.repeat(np.arange(len(lengths)), lengths)] = rows["returns"].chunk(0).flatten().to_numpy()
+    block = rows["block"].to_numpy()
+    names = rows["ticker"].chunk(0)
+    at_b = np.flatnonzero(block == second)
+    b = values[:, at_b]
+    mb = ~np.isnan(b)
+    b0, fb = np.where(mb, b, 0.0), mb.astype("float64")
+    bb = b0 * b0
+    found = []
+    side_a = np.flatnonzero(block == first)
+    for start in range(0, max(len(side_a), 1), PRODUCT_ROWS):
+        at_a = side_a[start : start + PRODUCT_ROWS]
+        a = values[:, at_a]
+        ma = ~np.isnan(a)
+        a0, fa = np.where(ma, a, 0.0), ma.astype("float64")
         n = fa.T @ fb
         sx, sy = a0.T @ fb, fa.T @ b0
-        sxx, syy, sxy = (a0 * a0).T @ fb, fa.T @ (b0 * b0), a0.T @ b0
+        sxx, syy, sxy = (a0 * a0).T @ fb, fa.T @ bb, a0.T @ b0
         with np.errstate(divide="ignore", invalid="ignore"):
             cov = sxy - sx * sy / n
             vx = sxx - sx * sx / n
             vy = syy - sy * sy / n
             precise = (vx > CANCELLED_SHARE * sxx) & (vy > CANCELLED_SHARE * syy)
             corr = np.where((n >= 2) & precise, cov / np.sqrt(vx * vy), np.nan)
-        for i, j in np.argwhere((n >= 2) & ~precise):
+        keep = n > 0
+        if first == second:
+            keep &= at_a[:, None] < at_b[None, :]
+        for i, j in np.argwhere(keep & (n >= 2) & ~precise):
             both = ma[:, i] & mb[:, j]
             corr[i, j] = _pair_correlation(a[both, i], b[both, j])
-        ia = ba * block + np.arange(block)[:, None] + np.zeros((1, block), dtype="int64")
-        ib = bb * block + np.arange(block)[None, :] + np.zeros((block, 1), dtype="int64")
-        keep = (n > 0) & (ia < ib)
-        out = pd.DataFrame(
-            {"ia": ia[keep], "ib": ib[keep], "common_dates": n[keep].astype("int64"), "correlation": np.clip(corr[keep], -1.0, 1.0)}
-        )
-        return out  # NaN arrives as NULL
+        i, j = np.nonzero(keep)
+        low, high = np.minimum(at_a[i], at_b[j]), np.maximum(at_a[i], at_b[j])  # rows lie in the order of their tickers
+        found.append(pa.table({
+            "ticker_a": names.take(pa.array(low)), "ticker_b": names.take(pa.array(high)),
+            "common_dates": n[keep].astype("int64"), "correlation": pa.array(np.clip(corr[keep], -1.0, 1.0), from_pandas=True),
+        }))
+    return pa.concat_tables(found)
 
-    return per_block_pair
+
+def correlation_blocks(tickers: Column, block: int = CORRELATION_BLOCK) -> Column:
+    """Into how many blocks ``tickers`` tickers are cut; every ticker's series is sent to as many tasks."""
+    size = F.least(F.lit(block), F.greatest(F.lit(SMALLEST_BLOCK), F.ceil(tickers / CORRELATION_BLOCKS)))
+    return F.greatest(F.lit(1), F.ceil(tickers / size)).cast("int")
 
 
 def returns_correlation(returns: DataFrame, block: int = CORRELATION_BLOCK) -> DataFrame:
     """Pearson correlation of every ticker pair over the dates both have a return.
 
-    Tickers are numbered in ascending order and cut into blocks of ``block``.  Per date and
-    block, the returns form one dense vector; the vectors of two blocks meet
-    on their common dates, and each block pair reduces its dates with six Gram products in
-    NumPy (pair counts, sums, sums of squares and cross products).  One date emits one row
-    per block pair, not one per ticker pair, and a block pair's group holds at most one row
-    per trading day.  Constant series and pairs with fewer than two common dates give NULL.
+    Tickers are dealt into blocks of about ``block`` tickers at most.  Each ticker's series is one row, which goes to
+    every pair of blocks that its own is part of; a pair of blocks is reduced with six Gram products in
+    NumPy (pair counts, sums, sums of squares and cross products).  Blocks grow with the universe, so that a series is
+    sent a few dozen times at most for tens of thousands of tickers.  Constant series and pairs with
+    fewer than two common dates give NULL.
     """
-    tickers = returns.select("ticker").distinct()
-    idx = number_tickers(tickers).select("ticker", F.col("offset").alias("i"))
-    placed = returns.join(idx, "ticker").select(
-        "date",
-        (F.col("i") / block).cast("long").alias("blk"),
-        (F.col("i") % block).cast("int").alias("pos"),
-        F.col("daily_return").alias("x"),
-    )
-    vectors = placed.groupBy("date", "blk").agg(
-        F.map_from_entries(F.collect_list(F.struct("pos", "x"))).alias("_m")
-    ).select(
-        "date",
-        "blk",
-        F.transform(F.sequence(F.lit(0), F.lit(block - 1)), lambda k: F.col("_m")[k]).alias("v"),
-    )
-    a, b = vectors.alias("a"), vectors.alias("b")
-    pairs = a.join(b, (F.col("a.date") == F.col("b.date")) & (F.col("a.blk") <= F.col("b.blk"))).select(
-        F.col("a.blk").alias("ba"), F.col("b.blk").alias("bb"), F.col("a.v").alias("va"), F.col("b.v").alias("vb")
-    )
-    corr = pairs.groupBy("ba", "bb").applyInPandas(
-        _block_pair_correlations(block), "ia long, ib long, common_dates long, correlation double"
+    known = returns.where(F.col("daily_return").isNotNull() & F.col("date").isNotNull())
+    series = known.groupBy("ticker").agg(
+        F.collect_list(F.unix_date("date")).alias("days"), F.collect_list("daily_return").alias("returns")
     )
-    names_a = idx.select(F.col("i").alias("ia"), F.col("ticker").alias("ticker_a"))
-    names_b = idx.select(F.col("i").alias("ib"), F.col("ticker").alias("ticker_b"))
+    blocks = returns.select("ticker").distinct().agg(correlation_blocks(F.count("ticker"), block).alias("blocks"))
+    own, other = F.pmod(F.xxhash64("ticker"), F.col("blocks")).cast("int"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    placed = series.crossJoin(F.broadcast(blocks)).select("ticker", "days", "returns", own.alias("block"), other.alias("other"))
     return (
-        corr.join(names_a, "ia")
-        .join(names_b, "ib")
-        .select("ticker_a", "ticker_b", "common_dates", "correlation")
+        placed.groupBy(F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"))
+        .applyInArrow(_block_pair_correlations, "ticker_a string, ticker_b string, common_dates long, correlation double")
     )
 
 
