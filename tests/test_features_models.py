@@ -211,3 +211,19 @@ def test_standard_scale_uses_population_deviation(spark):
     p = (train.ticker == "A").mean()
     assert got["ticker_A"]["mean"] == pytest.approx(p)
     assert got["ticker_A"]["std"] == pytest.approx(math.sqrt(p * (1 - p)))
+
+
+def test_tree_and_regression_hand_on_sums_per_ticker_not_design_rows(spark):
+    rng = np.random.default_rng(3)
+    rows = [
+        (f"T{t:04d}", dt.date(2020, 1, 1) + dt.timedelta(days=d), int(rng.random() < (0.95 if t == 7 else 0.5)), "train" if d < 30 else "test", *rng.normal(size=11).tolist())
+        for t in range(300) for d in range(32)
+    ]
+    names = ", ".join(f"{c} double" for c in schemas.FEATURE_COLUMNS)
+    split = spark.createDataFrame(rows, f"ticker string, date date, label int, split string, {names}")
+    fitted = modeling.fit_models(split, modeling.ModelSettings(models=["decision_tree", "logistic_regression"]))
+    scores = {(r["model"], r["ticker"]): r["score"] for r in modeling.score_split(fitted, split).collect()}
+    up = np.mean([r[2] for r in rows if r[0] == "T0007" and r[3] == "train"])
+    assert scores["decision_tree", "T0007"] == pytest.approx(up)
+    assert scores["logistic_regression", "T0007"] > 0.7
+    assert not any("design" in stage.explainParams() for pipe in fitted.pipelines.values() for stage in pipe.stages)
