@@ -227,3 +227,28 @@ def test_tree_and_regression_hand_on_sums_per_ticker_not_design_rows(spark):
     assert scores["decision_tree", "T0007"] == pytest.approx(up)
     assert scores["logistic_regression", "T0007"] > 0.7
     assert not any("design" in stage.explainParams() for pipe in fitted.pipelines.values() for stage in pipe.stages)
+
+
+def test_regression_is_exact_with_extreme_values_and_uneven_tickers(spark):
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(900, 11))
+    x[:, 1] = np.exp(3 * x[:, 1])
+    ticker = rng.choice(4, 900, p=[0.6, 0.3, 0.09, 0.01])
+    y = (rng.random(900) < 1 / (1 + np.exp(-x[:, 0] - 0.05 * x[:, 1] + ticker))).astype(int)
+    train = np.arange(900) < 700
+    d0 = dt.date(2020, 1, 1)
+    rows = [("ABCD"[t], d0 + dt.timedelta(days=i), int(y[i]), "train" if train[i] else "test", *x[i].tolist()) for i, t in enumerate(ticker)]
+    names = ", ".join(f"{c} double" for c in schemas.FEATURE_COLUMNS)
+    split = spark.createDataFrame(rows, f"ticker string, date date, label int, split string, {names}")
+    fitted = modeling.fit_models(split, modeling.ModelSettings(models=["logistic_regression"]))
+    got = {r["date"]: r["score"] for r in modeling.score_split(fitted, split).collect()}
+
+    design = np.column_stack([x, ticker[:, None] == np.arange(4)])
+    z = np.column_stack([(design - design[train].mean(0)) / design[train].std(0), np.ones(900)])
+    ridge, w = np.diag([1.0] * 15 + [0.0]), np.zeros(16)
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-z[train] @ w))
+        w -= np.linalg.solve((z[train].T * (p * (1 - p))) @ z[train] + ridge, z[train].T @ (p - y[train]) + ridge @ w)
+    want = 1 / (1 + np.exp(-z @ w))
+    assert len(got) == 200
+    assert max(abs(got[d0 + dt.timedelta(days=i)] - want[i]) for i in range(700, 900)) < 1e-7
