@@ -4,6 +4,7 @@ import datetime as dt
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -168,6 +169,37 @@ def test_forest_of_many_tickers_is_grown_in_parts(spark, monkeypatch):
         assert len(fitted.pipelines["random_forest"].importances) == 411 and sum(fitted.pipelines["random_forest"].importances) == pytest.approx(1)
 
 
+def test_trees_of_one_task_are_grown_from_one_copy_of_the_rows():
+    # Made-up packed rows of 50 tickers in three blocks; the label is the highest bit of feature 2's bin.
+    rng = np.random.default_rng(8)
+    blocks, rows = [], 3_000
+    for i in range(3):
+        packed = rng.integers(0, 1 << forest.LABEL_BIT, rows)
+        packed |= (packed >> 14 & 1) << forest.LABEL_BIT
+        tickers = rng.integers(0, 50, rows).astype(np.int32)
+        blocks.append({"block": i, "tests": 600, "first_tree": 10, "packed": packed.tobytes(), "tickers": tickers.tobytes(), "days": np.arange(rows, dtype=np.int32).tobytes()})
+    settings = forest.ForestSettings(trees=16, min_leaf_rows=10, max_depth=None, seed=1)
+    out = [b.to_pylist()[0] for b in forest._grow_trees(iter([pa.RecordBatch.from_pylist(blocks)]), 50, settings)]
+    assert [r["tree"] for r in out if r["block"] < 0] == list(range(10, 16))
+    scored = {r["block"]: np.frombuffer(r["scores"]) / 6 for r in out if r["block"] >= 0}
+    assert len(out) == 6 + len(scored) and sorted(scored) == [0, 1, 2]  # one row of scores per block, not per tree
+    for i, scores in scored.items():
+        label = np.frombuffer(blocks[i]["packed"], np.int64)[-600:] >> forest.LABEL_BIT
+        assert len(scores) == 600 and ((0 <= scores) & (scores <= 1)).all()
+        assert scores[label == 1].mean() > scores[label == 0].mean() + 0.1
+
+
+def test_a_tree_scores_rows_by_the_share_of_their_leaf():
+    # Made-up rows: ticker 1 always rises, and the others rise where feature 0 lies in the upper bins.
+    rng = np.random.default_rng(2)
+    tickers, bins = rng.integers(0, 3, 4_000).astype(np.int32), rng.integers(0, 32, 4_000)
+    up = (tickers == 1) | (bins > 15)
+    packed = bins | up.astype(np.int64) << forest.LABEL_BIT | (np.arange(4_000) < 3_000).astype(np.int64) << forest.WEIGHT_BIT
+    settings = forest.ForestSettings(trees=1, min_leaf_rows=1, max_depth=None, seed=1)
+    scores = np.mean([forest._grow(packed, tickers, 3, 0, settings, np.random.default_rng(i))[0] for i in range(200)], axis=0)
+    assert (scores[:3_000] == 0).all() and ((scores[3_000:] > 0.5) == up[3_000:]).mean() > 0.95
+
+
 def test_forest_scores_repeated_rows_once_each(spark):
     split = planted_rows(spark, n=200)
     twice = split.unionByName(split)
