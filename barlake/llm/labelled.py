@@ -1,4 +1,4 @@
-"""Text classifiers: the labelled sample they learn from, and scoring whole tables."""
+"""Text classifiers: the labelled texts they learn from, and scoring whole tables."""
 
 from __future__ import annotations
 
@@ -24,6 +24,16 @@ def fold(column: str, folds: int) -> Column:
     return F.pmod(F.crc32(F.col(column).cast("string")), F.lit(folds))
 
 
+def all_labelled(documents: DataFrame, labels: DataFrame, label_col: str, parts: int, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Every text labelled 0 or 1: ``label, part, text``; ``part``, below ``parts``, depends on the id only.
+
+    Rows without an id, a label or a text are left out.
+    """
+    known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).where("label IN (0, 1)").dropna().distinct()
+    texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text IS NOT NULL")
+    return texts.join(known, "id").select("label", F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int").alias("part"), "text")
+
+
 def labelled_texts(documents: DataFrame, labels: DataFrame, label_col: str, *, id_col: str = "doc_id", text_col: str = "text") -> tuple[list[str], list[str]]:
     """Texts labelled 0 and texts labelled 1, at most ``SAMPLE_DOCUMENTS`` of each.
 

@@ -10,15 +10,17 @@ log-likelihoods, normalised by length, is calibrated to a score.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Iterator
 from math import log
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlake.llm.labelled import fold, learn_and_score
-from barlake.llm.logistic import Logistic, fit_logistic
+from barlake.llm.labelled import all_labelled, fold, with_score
+from barlake.llm.logistic import Logistic, fit_logistic_rows
 
 DISCOUNT = 0.75
 #: Letters in an n-gram.
@@ -39,6 +41,16 @@ def words(text: str) -> list[str]:
     return _WORD.findall(text.lower())
 
 
+def letter_groups(counts: Counter) -> Counter:
+    """Every letter of the counted words, and the blank after each, together with up to ``ORDER - 1`` letters before it."""
+    groups = Counter()
+    for word, n in counts.items():
+        text = f" {word} "
+        for end in range(2, len(text) + 1):
+            groups[text[max(0, end - ORDER):end]] += n
+    return groups
+
+
 class KneserNey:
     """Interpolated Kneser-Ney model of the letters of words, ``ORDER`` letters at a time.
 
@@ -48,12 +60,17 @@ class KneserNey:
     """
 
     def __init__(self, counts: Counter, shared: Counter):
+        self._learn(letter_groups(counts), shared)
+
+    @classmethod
+    def of_groups(cls, groups: Counter, shared: Counter) -> KneserNey:
+        """The model of words whose ``letter_groups`` are already counted."""
+        model = cls.__new__(cls)
+        model._learn(groups, shared)
+        return model
+
+    def _learn(self, grams: Counter, shared: Counter) -> None:
         self.levels: list[tuple[dict[str, float], dict[str, float]]] = []
-        grams = Counter()
-        for word, n in counts.items():
-            padded = f"{word} "
-            for i in range(len(padded)):
-                grams[f" {word} "[max(0, i + 2 - ORDER):i + 2]] += n
         while True:
             context, follows = Counter(), Counter()
             for gram, n in grams.items():
@@ -116,14 +133,35 @@ class ToxicityModel:
         return self.calibration(np.array([self.evidence(t) for t in texts]).reshape(-1, 4))
 
 
+def _count_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Letter groups by label and part with their counts; the empty group counts texts."""
+    held: dict[tuple[int, int], Counter] = defaultdict(Counter)
+    texts = Counter()
+
+    def counted() -> pa.RecordBatch:
+        rows = [(*side, "", n) for side, n in texts.items()]
+        rows += [(*side, group, n) for side, counts in held.items() for group, n in letter_groups(counts).items()]
+        held.clear()
+        texts.clear()
+        columns = zip(*rows) if rows else [()] * 4
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.int32(), pa.string(), pa.int64()))], names=["label", "part", "letters", "n"])
+
+    for batch in batches:
+        for label, part, text in zip(*(batch[c].to_pylist() for c in ("label", "part", "text"))):
+            held[label, part].update(words(text))
+            texts[label, part] += 1
+        if sum(map(len, held.values())) > REMEMBERED:
+            yield counted()
+    yield counted()
+
+
 def _language_models(ordinary: list[Counter], toxic: list[Counter]) -> ToxicityModel:
     counts = [sum_counts(side) for side in (toxic, ordinary)]
     shared = Counter()
     for side in counts:
-        for word, n in side.items():
-            for letter in f"{word} ":
-                shared[letter] += n
-    return ToxicityModel(*(KneserNey(c, shared) for c in counts))
+        for group, n in side.items():
+            shared[group[-1]] += n
+    return ToxicityModel(*(KneserNey.of_groups(c, shared) for c in counts))
 
 
 def sum_counts(parts: list[Counter]) -> Counter:
@@ -133,34 +171,54 @@ def sum_counts(parts: list[Counter]) -> Counter:
     return total
 
 
-def train_toxicity_model(ordinary: list[str], toxic: list[str]) -> ToxicityModel:
-    """Language models from all labelled texts, calibrated on texts that a model has not seen.
+_EVIDENCE = ["mean", "strong", "log_strong", "log_words"]
+
+
+def _part_evidence(batches: Iterator[pa.RecordBatch], model: ToxicityModel) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = np.array([model.evidence(t) for t in batch["text"].to_pylist()]).reshape(-1, len(_EVIDENCE))
+        yield pa.RecordBatch.from_arrays([batch["label"].cast(pa.float64()), *map(pa.array, found.T)], names=["label", *_EVIDENCE])
+
+
+def train_toxicity_model(texts: DataFrame) -> ToxicityModel:
+    """Language models from all labelled texts (``label, part, text``), calibrated on texts that a model has not seen.
 
-    For calibration, models of all but one of ``FOLDS`` parts give the evidence of that part.
+    For calibration, models of all but one of ``FOLDS`` parts give the evidence of that part.  Only the counts of
+    distinct letter groups, whose number hardly grows with the texts, and sums are brought together.
     """
-    if len(ordinary) < FOLDS or len(toxic) < FOLDS:
-        raise ValueError(f"needs {FOLDS} labelled texts of each class, has {len(ordinary)} ordinary and {len(toxic)} toxic")
-    counts = [[Counter(words(t)) for t in side] for side in (ordinary, toxic)]
-    evidence, labels = [], []
+    found = texts.mapInArrow(_count_groups, "label int, part int, letters string, n long").groupBy("label", "part", "letters").agg(F.sum("n").alias("n")).toArrow()
+    counts = [[Counter() for _ in range(FOLDS)] for _ in range(2)]
+    for label, part, group, n in zip(*(found[c].to_pylist() for c in ("label", "part", "letters", "n"))):
+        counts[label][part][group] = n
+    ordinary, toxic = (sum(c.pop("", 0) for c in side) for side in counts)
+    if ordinary < FOLDS or toxic < FOLDS:
+        raise ValueError(f"needs {FOLDS} labelled texts of each class, has {ordinary} ordinary and {toxic} toxic")
+    evidence = None
     for part in range(FOLDS):
-        model = _language_models(*([c for i, c in enumerate(side) if i % FOLDS != part] for side in counts))
-        for label, side in enumerate((ordinary, toxic)):
-            evidence += [model.evidence(t) for t in side[part::FOLDS]]
-            labels += [label] * len(side[part::FOLDS])
+        model = _language_models(*([c for i, c in enumerate(side) if i != part] for side in counts))
+        rows = texts.where(F.col("part") == part).mapInArrow(lambda b, model=model: _part_evidence(b, model), ", ".join(f"{c} double" for c in ["label", *_EVIDENCE]))
+        evidence = rows if evidence is None else evidence.unionByName(rows)
+    evidence = evidence.persist()
+    try:
+        calibration = fit_logistic_rows(evidence, "label", _EVIDENCE, ridge=0.1)
+    finally:
+        evidence.unpersist()
     model = _language_models(*counts)
-    model.calibration = fit_logistic(np.array(evidence), np.array(labels), ridge=0.1)
+    model.calibration = calibration
     return model
 
 
 def score_toxicity(documents: DataFrame, labels: DataFrame, *, label_col: str = "toxic", id_col: str = "doc_id", text_col: str = "text", score_col: str = "score") -> DataFrame:
     """``documents`` with a score, ``score_col``, between 0 and 1, higher for toxic text.
 
-    The models learn from a bounded sample of labelled texts (see ``labelled_texts``) and score
-    every whole text by itself; null and empty texts get the score of an empty text, repeated rows
+    The models learn from every labelled text and score every whole text by itself; null and empty texts get the score of an empty text, repeated rows
     equal scores, and an empty table stays empty.  Otherwise raises ``ValueError`` where a class has too few
     labelled texts.
     """
-    return learn_and_score(documents, labels, train_toxicity_model, label_col=label_col, id_col=id_col, text_col=text_col, score_col=score_col)
+    if documents.isEmpty():
+        return documents.drop(score_col).withColumn(score_col, F.lit(None).cast("double"))
+    model = train_toxicity_model(all_labelled(documents, labels, label_col, FOLDS, id_col=id_col, text_col=text_col))
+    return with_score(documents, model, text_col=text_col, score_col=score_col)
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:

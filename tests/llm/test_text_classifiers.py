@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 
 from barlake.llm import quality, toxicity
-from barlake.llm.labelled import fold
+from barlake.llm.labelled import all_labelled, fold
+from barlake.llm.logistic import fit_logistic, fit_logistic_rows
 
 INSULTS = ["blockhead", "numbskulls", "nitwitted", "blockheaded", "nitwit"]
 
@@ -60,6 +61,25 @@ def test_letter_model_is_a_distribution():
         assert 0.9 < total <= 1.0001
 
 
+def test_toxicity_learns_from_every_labelled_text(spark):
+    # Made-up texts: one long text and one of 7,001 ordinary texts hold a letter that stands nowhere else.
+    rows = [(i, "re mi ta" if i else "re mi \u00fe", 0) for i in range(7_001)] + [(10_000 + i, "blockhead", 1) for i in range(9)]
+    rows.append((20_000, "blockhead " * 3_000 + "\u00f0", 1))
+    documents = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
+    labels = spark.createDataFrame([(r[0], r[2]) for r in rows], "doc_id long, toxic int")
+    model = toxicity.train_toxicity_model(all_labelled(documents, labels, "toxic", toxicity.FOLDS))
+    letters = sum(len(f"{w} ") * n for w, n in (("re", 7_001), ("mi", 7_001), ("ta", 7_000), ("\u00fe", 1), ("blockhead", 3_009), ("\u00f0", 1)))
+    assert model.toxic.shared["\u00fe"] == model.toxic.shared["\u00f0"] == 1 / (letters + 1)
+
+
+def test_logistic_fit_over_a_table_equals_that_over_an_array(spark):
+    rng = np.random.default_rng(4)
+    x = np.column_stack([rng.normal(3, 2, 500), rng.exponential(size=500), np.full(500, 7.0)])
+    y = (x[:, 0] - x[:, 1] + rng.normal(size=500) > 2).astype(float)
+    rows = spark.createDataFrame([(*map(float, r), float(t)) for r, t in zip(x, y)], "a double, b double, c double, y double")
+    assert fit_logistic_rows(rows, "y", ["a", "b", "c"], 0.1)(x) == pytest.approx(fit_logistic(x, y, ridge=0.1)(x), abs=1e-6)
+
+
 def test_too_few_labels(spark, corpus):
     documents = spark.createDataFrame([r[:2] for r in corpus], "doc_id long, text string")
     none = spark.createDataFrame([], "doc_id long, quality int, toxic int")
